@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 _BUCKET = "_bucket"
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a partition of its own)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def quantile_buckets(df: DataFrame, order_col: str, partition_by: Sequence[str] = (),
                      n_buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
     """Add ``_bucket``: the number of approximate quantile boundaries below the value.
@@ -28,7 +40,7 @@ def quantile_buckets(df: DataFrame, order_col: str, partition_by: Sequence[str]
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*partition_by).agg(
         F.percentile_approx(F.col(order_col), probs, accuracy).alias("_bounds"))
-    joined = (df.join(F.broadcast(bounds), list(partition_by)) if partition_by
+    joined = (null_safe_join(df, F.broadcast(bounds), list(partition_by)) if partition_by
               else df.crossJoin(F.broadcast(bounds)))
     x = F.col(order_col)
     return joined.withColumn(
@@ -69,7 +81,7 @@ def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
     upto = 0 if inclusive else -1
     within = (Window.partitionBy(*parts, _BUCKET).orderBy(row_order)
               .rowsBetween(Window.unboundedPreceding, upto))
-    out = staged.join(offsets, [*parts, _BUCKET])
+    out = null_safe_join(staged, offsets, [*parts, _BUCKET])
     out = out.select(
         *[c for c in df.columns if c != _BUCKET],
         *[(F.col(f"_o_{k}") + F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0))).alias(k)

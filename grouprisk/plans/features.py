@@ -96,6 +96,13 @@ def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
     return with_date_cohesion(grouped).select(*GROUP_FEATURE_COLUMNS)
 
 
+def group_labels(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Just the group default label: mean member final % below the threshold."""
+    return clients.groupBy(*GROUP_KEY).agg(F.avg("final_pct").alias("final_pct")).select(
+        *GROUP_KEY, below(F.col("final_pct"), config.default_threshold,
+                          config.pct_digits).alias("default"))
+
+
 def season_z(df: DataFrame, cols: dict[str, str], by: str = "season") -> DataFrame:
     """Add z-scores (x - mean) / sample sd of numeric columns within each season.
 
