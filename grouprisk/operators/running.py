@@ -58,13 +58,14 @@ def prefix_buckets(df: DataFrame, order_col: str, length: int = 3) -> DataFrame:
 
 def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
                 partition_by: Sequence[str] = (), descending: bool = False,
-                inclusive: bool = True) -> DataFrame:
+                inclusive: bool = True, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Running sums of ``values`` in ``order_col`` order within ``partition_by``.
 
     ``df`` must already carry ``_bucket`` (see :func:`quantile_buckets`,
     :func:`prefix_buckets`). Rows tied on ``order_col`` are summed in an arbitrary order, so
     callers aggregate ties first when the result must not depend on it. ``inclusive=False``
-    gives the sum of the rows strictly before each row.
+    gives the sum of the rows strictly before each row. ``tie_breakers`` order rows that tie
+    on ``order_col`` (ties always share a bucket).
     """
     parts = list(partition_by)
     staged = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
@@ -77,9 +78,10 @@ def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
         *parts, _BUCKET,
         *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}")
           for k in values])
-    row_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    row_order = [F.col(c).desc() if descending else F.col(c).asc()
+                 for c in (order_col, *tie_breakers)]
     upto = 0 if inclusive else -1
-    within = (Window.partitionBy(*parts, _BUCKET).orderBy(row_order)
+    within = (Window.partitionBy(*parts, _BUCKET).orderBy(*row_order)
               .rowsBetween(Window.unboundedPreceding, upto))
     out = null_safe_join(staged, offsets, [*parts, _BUCKET])
     out = out.select(
