@@ -7,7 +7,7 @@ Steps, all on the training seasons' group rows:
    come from one aggregation row each (schema-sized), so only column names reach the driver.
 2. Fit the scaling statistics and scale (forests are invariant to it; it keeps the saved
    inputs comparable across seasons for reports and imputation).
-3. Split 75/25 by key hash, draw the seeded tuning sample from the training side, tune node
+3. Hold out exactly 25% of groups, the lowest under a seeded key hash, draw the seeded tuning sample from the training side, tune node
    size and features per split, fit the pilots on the sample and the final forests on the
    training side.
 4. Choose each model's cutoff on the holdout with the cost ratio set by the training default
@@ -33,7 +33,7 @@ from grouprisk.operators.schema import numeric_columns
 from grouprisk.plans.common import GROUP_KEY
 from grouprisk.plans.features import GROUP_FEATURE_COLUMNS
 from grouprisk.plans.statistics import (apply_scaler, prune_correlated, sample_keys,
-                                        scaler_stats, split_sides, training_groups,
+                                        scaler_stats, exact_split_sides, training_groups,
                                         training_rows)
 
 MODELS = ("full", "cold_start")
@@ -85,7 +85,7 @@ def pruned_inputs(rows: DataFrame, inputs: list[str], config: RiskConfig
 
 
 def _split(rows: DataFrame, config: RiskConfig) -> tuple[DataFrame, DataFrame]:
-    sided = split_sides(rows, config.holdout_share, config.split_seed)
+    sided = exact_split_sides(rows, config.holdout_share, config.split_seed)
     return (sided.filter(F.col("side") == "train").drop("side"),
             sided.filter(F.col("side") == "holdout").drop("side"))
 

@@ -19,6 +19,7 @@ from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import is_finite, null_divide
 from grouprisk.models.features import model_inputs
 from grouprisk.operators import stats
+from grouprisk.operators.running import quantile_buckets, running_sum
 from grouprisk.plans.common import GROUP_KEY, load
 from grouprisk.plans.features import (CLIENT_CTES, GROUP_CTES, GROUP_FEATURE_COLUMNS,
                                       client_table, group_table)
@@ -312,6 +313,20 @@ def split_sides(df: DataFrame, share: float, seed: int) -> DataFrame:
                          .otherwise(F.lit("train")))
 
 
+def exact_split_sides(df: DataFrame, share: float, seed: int, n_buckets: int = 64
+                      ) -> DataFrame:
+    """Add ``side``: exactly round(share x rows) holdout rows, the lowest under a seeded key
+    hash. Ranks come from a bucketed running count (no single-task sort of the table)."""
+    n = df.count()
+    k = int(round(share * n))
+    staged = df.withColumn("_h", F.xxhash64(F.col("season"), "district", "site", "group_name",
+                                            F.lit(seed)).cast("double"))
+    ranked = running_sum(quantile_buckets(staged, "_h", (), n_buckets), "_h",
+                         {"_rank": F.lit(1)}, tie_breakers=GROUP_KEY)
+    return ranked.withColumn("side", F.when(F.col("_rank") <= k, F.lit("holdout"))
+                             .otherwise(F.lit("train"))).drop("_h", "_rank")
+
+
 def holdout_split(spark: SparkSession, source_dir: str,
                   config: RiskConfig = DEFAULT) -> DataFrame:
     """Repeatable 75/25 split of the training matrix's groups, by key hash and seed."""
