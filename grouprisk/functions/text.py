@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
-
-
 def trim_text(c: Column) -> Column:
-    """Trim leading and trailing white space; case, accents and inner text are kept."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Trim leading and trailing spaces; case, accents and inner text are kept."""
+    return F.trim(c)
 
 
 def trim_or_null(c: Column) -> Column:

@@ -66,6 +66,7 @@ class TrainingRun:
     holdout: DataFrame
     dropped: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
+    trials: dict[str, list] = field(default_factory=dict)
 
 
 def pruned_inputs(rows: DataFrame, inputs: list[str], config: RiskConfig
@@ -151,7 +152,7 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
                               f"{config.auc_floor}")
     prepared.unpersist()
     return TrainingRun(trained, scaler, districts, train, holdout, dropped,
-                       {"n_train": n_train, "n_holdout": n_holdout})
+                       {"n_train": n_train, "n_holdout": n_holdout}, trials)
 
 
 def summary_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:

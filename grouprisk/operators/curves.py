@@ -31,8 +31,10 @@ def roc_points(scored: DataFrame, score: str = "score", label: str = "label",
     parts = list(partition_by)
     is_pos = (F.col(label) == 1).cast("long")
     is_neg = (F.col(label) == 0).cast("long")
+    # One row per distinct score, read by four branches below: kept once instead of
+    # recomputing the scored table for each.
     per_score = scored.groupBy(*parts, F.col(score).alias("cutoff")).agg(
-        F.sum(is_pos).alias("pos"), F.sum(is_neg).alias("neg"))
+        F.sum(is_pos).alias("pos"), F.sum(is_neg).alias("neg")).persist()
     totals = per_score.groupBy(*parts).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     bucketed = quantile_buckets(per_score, "cutoff", parts, n_buckets)
     run = running_sum(bucketed, "cutoff", {"tp": F.col("pos"), "fp": F.col("neg")},

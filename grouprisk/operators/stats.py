@@ -56,7 +56,7 @@ def rank_sum_test(df: DataFrame, by: Sequence[str], arm: str, first: str, second
     rows = df.filter(F.col(arm).isin(first, second))
     per_value = rows.groupBy(*parts, F.col(value).alias("_x")).agg(
         F.sum(a1).alias("c1"), F.sum(a2).alias("c2"))
-    per_value = per_value.withColumn("t", F.col("c1") + F.col("c2"))
+    per_value = per_value.withColumn("t", F.col("c1") + F.col("c2")).persist()
     bucketed = quantile_buckets(per_value, "_x", parts, n_buckets)
     ranked = running_sum(bucketed, "_x", {"below": F.col("t")}, partition_by=parts,
                          inclusive=False)

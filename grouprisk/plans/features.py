@@ -78,7 +78,11 @@ def client_table(raw_roster: DataFrame, ledger: DataFrame,
 
 
 def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Roll a client table up to groups: means, label, date range and date cohesion."""
+    """Roll a client table up to groups: means, label, date range and date cohesion.
+
+    The group rows feed both the season statistics and the rows they scale, so they are
+    persisted once (group-sized) rather than recomputed from the ledger for each.
+    """
     grouped = clients.groupBy(*GROUP_KEY).agg(
         F.count(F.lit(1)).alias("size"),
         *[strict_mean(F.col(c)).alias(c) for c in _MEANS],
@@ -86,7 +90,7 @@ def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
         (F.avg("defaulted") * 100.0).alias("member_default_share"),
         F.max("last_date").alias("best_date"),
         F.min("last_date").alias("worst_date"),
-    )
+    ).persist()
     grouped = grouped.withColumns({
         "repay_rate": F.when(F.col("repay_rate") == pos_inf(), F.lit(0.0))
         .otherwise(F.col("repay_rate")),
@@ -138,7 +142,7 @@ def leaders_table(members: DataFrame) -> DataFrame:
     """
     lead = F.when(F.col("is_leader") == 1,
                   F.struct("client_id", "first_name", "last_name", "phone"))
-    groups = members.groupBy(*GROUP_KEY).agg(F.min(lead).alias("_lead"))
+    groups = members.groupBy(*GROUP_KEY).agg(F.min(lead).alias("_lead")).persist()
     groups = groups.withColumn("key", group_key("district", "site", "group_name"))
     label = F.concat_ws(
         " ",

@@ -34,9 +34,11 @@ def quarantined(df: DataFrame) -> DataFrame:
 
 
 def distinct_transactions(df: DataFrame) -> DataFrame:
-    """One row per txn_id. A re-exported transaction repeats with identical values, so any
-    copy stands for it; the hash aggregate removes copies map-side before the shuffle."""
-    return df.dropDuplicates(["txn_id"])
+    """One row per txn_id. A re-exported transaction repeats with identical values, so removing
+    identical rows keeps exactly one row per id. Grouping on the whole row is a hash aggregate
+    that drops copies map-side before the shuffle; keeping "any row per txn_id" would instead
+    need a sort-based aggregate, because its buffer holds text."""
+    return df.distinct()
 
 
 def ingest_ledger(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -102,11 +102,11 @@ MEMBER_COLUMNS = ("first_name", "last_name", "phone", "total_credit", "reported_
 def roster_members(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
     """One row per (season, client, group) with the member attributes the feature jobs use.
 
-    Rows sharing the key are copies of one export row, so any of them represents it; only the
-    listed columns of the wide export are read.
+    Rows sharing the key are copies of one export row, so removing identical rows leaves one
+    per key (a hash aggregate; keeping "any row per key" would need a sort, as the rows hold
+    text). Only the listed columns of the wide export are read.
     """
-    return (typed_roster(raw, config).select(*ROSTER_KEY, *MEMBER_COLUMNS)
-            .dropDuplicates(list(ROSTER_KEY)))
+    return typed_roster(raw, config).select(*ROSTER_KEY, *MEMBER_COLUMNS).distinct()
 
 
 def roster_keys(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:

@@ -35,7 +35,7 @@ def current_payments(stream: DataFrame, config: RiskConfig = DEFAULT,
                      dedup_delay: str = "30 days") -> DataFrame:
     """Current-season payments dated by the cutoff, one row per transaction id."""
     cal = config.calendar
-    t = F.regexp_replace(F.col("txn_type"), r"^\s+|\s+$", "")
+    t = trim_text(F.col("txn_type"))
     rows = stream.filter(
         (F.col("season") == cal.current_season)
         & F.col("repayment_date").isNotNull() & F.col("amount").isNotNull()
