@@ -104,9 +104,13 @@ def roster_members(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
 
     Rows sharing the key are copies of one export row, so removing identical rows leaves one
     per key (a hash aggregate; keeping "any row per key" would need a sort, as the rows hold
-    text). Only the listed columns of the wide export are read.
+    text). Only the listed columns of the wide export are read. The rows are hash-partitioned
+    on (season, client_id) first: that partitioning serves the de-duplication and the join to
+    the per-client ledger summary alike, so a sort-merge join needs no second roster shuffle.
+    Client ids are spread evenly, unlike the ledger's, so the partitioning is not skewed.
     """
-    return typed_roster(raw, config).select(*ROSTER_KEY, *MEMBER_COLUMNS).distinct()
+    return (typed_roster(raw, config).select(*ROSTER_KEY, *MEMBER_COLUMNS)
+            .repartition("season", "client_id").distinct())
 
 
 def roster_keys(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
