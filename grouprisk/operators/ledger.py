@@ -26,21 +26,32 @@ def is_payment(txn_type=None):
     return t.isin(*PAYMENT_TYPES)
 
 
-def horizon_rows(ledger: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Distinct usable transactions dated within their season's outcome horizon."""
+# Ledger columns the outcome and feature aggregations read.
+VALUE_COLUMNS = ("txn_id", "client_id", "season", "paid_on", "amount", "txn_type")
+
+
+def horizon_rows(ledger: DataFrame, config: RiskConfig = DEFAULT,
+                 with_recorded: bool = False) -> DataFrame:
+    """Distinct usable transactions dated within their season's outcome horizon.
+
+    The recording time is dropped before de-duplication unless asked for, so the shuffle that
+    removes copies carries only the columns the aggregations read.
+    """
     cal = config.calendar
+    cols = [*VALUE_COLUMNS, "recorded_at"] if with_recorded else list(VALUE_COLUMNS)
     rows = usable(ledger).filter(within_horizon(F.col("paid_on"), F.col("season"), cal))
-    return distinct_transactions(rows)
+    return distinct_transactions(rows.select(*cols))
 
 
-def as_of_payments(ledger: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+def as_of_payments(ledger: DataFrame, config: RiskConfig = DEFAULT,
+                   with_recorded: bool = False) -> DataFrame:
     """Payments known at each season's cutoff: the point-in-time view features are built from.
 
     Past seasons keep payments dated before the cutoff day; the current season keeps payments up
     to and including it.
     """
     cal = config.calendar
-    rows = horizon_rows(ledger, config)
+    rows = horizon_rows(ledger, config, with_recorded)
     return rows.filter(is_payment() & by_cutoff(F.col("paid_on"), F.col("season"), cal)) \
         .withColumn("is_transfer", (F.col("txn_type") == TRANSFER_TYPE).cast("int"))
 
@@ -93,7 +104,7 @@ def late_recorded(ledger: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
     point-in-time features drift when the ledger is re-read later.
     """
     cal = config.calendar
-    pays = as_of_payments(ledger, config)
+    pays = as_of_payments(ledger, config, with_recorded=True)
     recorded = F.to_date(F.col("recorded_at"))
     late = ~by_cutoff(recorded, F.col("season"), cal) & (F.col("season") <= cal.current_season)
     return pays.groupBy(*CLIENT_KEY).agg(
