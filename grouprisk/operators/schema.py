@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,6 +214,54 @@ def drop_mostly_zero(df: DataFrame, threshold: float = 0.95,
     return df.drop(*[c for c in cols if n and row[c] / n > threshold])
 
 
+def drop_text_columns(df: DataFrame, keep: Sequence[str] = ("phone", "district", "site",
+                                                           "group_name", "first_name",
+                                                           "last_name")) -> DataFrame:
+    """Drop text columns other than the identifying ones in ``keep``."""
+    return df.drop(*[c for c in string_columns(df) if c not in keep])
+
+
+class MissingColumns(ValueError):
+    """A table lacks columns that a later step needs."""
+
+
+def align_schema(df: DataFrame, columns: Sequence[str], required: Sequence[str] = ()
+                 ) -> tuple[DataFrame, list[str]]:
+    """Project ``df`` onto the base column list; columns it lacks come back as nulls.
+
+    Returns the projected table and the names it lacked. Stops when a ``required`` column
+    (a model input, say) is among them.
+    """
+    present = set(df.columns)
+    lacking = [c for c in columns if c not in present]
+    stop = [c for c in required if c in lacking]
+    if stop:
+        raise MissingColumns(f"absent required columns: {stop}")
+    return df.select(*[F.col(f"`{c}`") if c in present else F.lit(None).alias(c)
+                       for c in columns]), lacking
+
+
+def union_aligned(base: DataFrame, *others: DataFrame) -> DataFrame:
+    """Bag union on the base table's columns: each other table is aligned to them first."""
+    out = base
+    for other in others:
+        aligned, _ = align_schema(other, base.columns)
+        out = out.unionByName(aligned.select(*[F.col(f"`{f.name}`").cast(f.dataType)
+                                               for f in base.schema.fields]))
+    return out
+
+
+def disambiguate_keys(df: DataFrame, key: str, order: Sequence[str], marker: str = "2_"
+                      ) -> DataFrame:
+    """The k-th row sharing ``key`` (in ``order``) gets ``marker`` appended k - 1 times.
+
+    The window is partitioned by the key, so a partition holds only the rows of one key.
+    """
+    w = Window.partitionBy(key).orderBy(*order)
+    k = F.row_number().over(w)
+    return df.withColumn(key, F.concat(F.col(key), F.repeat(F.lit(marker), k - 1)))
+
+
 def names_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A small table built from schema names (metadata, not data rows)."""
     return spark.createDataFrame(list(rows), schema)

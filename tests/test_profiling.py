@@ -78,3 +78,31 @@ def test_model_feature_sets(spark, sf_dir):
     assert rows["district"].in_full == 1 and rows["district"].in_cold_start == 0
     assert rows["default"].in_full == 0 and rows["final_pct"].in_full == 0
     assert rows["cutoff_pct"].in_cold_start == 1
+
+
+def test_schema_alignment_and_union(spark):
+    import pytest as _pytest
+
+    from grouprisk.operators import schema as S
+
+    # Made-up season tables: the later one lacks b and adds c.
+    base = spark.createDataFrame([(1, 2.0)], "a int, b double")
+    later = spark.createDataFrame([(3, "x")], "a int, c string")
+    aligned, lacking = S.align_schema(later, base.columns)
+    assert lacking == ["b"] and aligned.columns == ["a", "b"]
+    with _pytest.raises(S.MissingColumns):
+        S.align_schema(later, base.columns, required=["b"])
+    rows = sorted(S.union_aligned(base, later).collect())
+    assert [tuple(r) for r in rows] == [(1, 2.0), (3, None)]
+
+
+def test_disambiguate_and_drop_text(spark):
+    from grouprisk.operators import schema as S
+
+    # Made-up leader rows sharing one group key.
+    df = spark.createDataFrame([("k", 3, "t"), ("k", 1, "t"), ("k", 2, "t"), ("m", 1, "t")],
+                               "key string, id int, note string")
+    out = {(r["id"], r["key"]) for r in S.disambiguate_keys(df, "key", ["id"]).collect()
+           if r["key"].startswith("k")}
+    assert out == {(1, "k"), (2, "k2_"), (3, "k2_2_")}
+    assert S.drop_text_columns(df, keep=("key",)).columns == ["key", "id"]
