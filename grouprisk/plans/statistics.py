@@ -431,6 +431,7 @@ def prune_correlated(pairs: DataFrame, cutoff: float = 0.9) -> DataFrame:
 
     The input is the feature-by-feature table, so its size is bounded by the schema.
     """
+    pairs = pairs.persist()
     off = pairs.filter(F.col("a") != F.col("b"))
     mean_abs = off.groupBy("a").agg(
         F.avg(F.abs("r")).alias("mean_abs_r"),
