@@ -221,6 +221,17 @@ def drop_text_columns(df: DataFrame, keep: Sequence[str] = ("phone", "district",
     return df.drop(*[c for c in string_columns(df) if c not in keep])
 
 
+# Columns that never feed a model: identifiers, phone, margins and write-offs, and anything
+# derived from the outcome the model predicts.
+DENIED = ("client_id", "phone", "first_name", "last_name", "total_repaid", "reported_pct",
+          "pct_repaid", "final_pct", "ledger_total", "defaulted", "write_off", "margin")
+
+
+def drop_columns(df: DataFrame, denied: Sequence[str] = DENIED) -> DataFrame:
+    """Drop the deny-listed columns that are present (absent ones are ignored)."""
+    return df.drop(*[c for c in denied if c in df.columns])
+
+
 class MissingColumns(ValueError):
     """A table lacks columns that a later step needs."""
 

@@ -402,6 +402,26 @@ def apply_scaler(df: DataFrame, stats_rows: DataFrame) -> DataFrame:
     return out.drop(*[f"_st_{c}" for c in SCALED + CENTRED])
 
 
+def scaled_cycle_ratio(df: DataFrame, cycle_a: str, cycle_b: str, stats_rows: DataFrame,
+                       out: str = "change_ab", bound: float | None = 10.0) -> DataFrame:
+    """Overwrite ``out`` with z(cycle A credit) / z(cycle B credit), each z from fitted
+    (feature, mean, sd) rows; a missing or undefined ratio becomes 0, and with ``bound`` the
+    ratio is held inside [-bound, bound] (training does this, scoring passes ``None``)."""
+    wide = stats_rows.filter(F.col("feature").isin(cycle_a, cycle_b)).groupBy().pivot(
+        "feature", [cycle_a, cycle_b]).agg(F.first(F.struct("mean", "sd")))
+    # One row of statistics, broadcast.
+    joined = df.crossJoin(F.broadcast(wide.select(F.col(f"`{cycle_a}`").alias("_za"),
+                                                  F.col(f"`{cycle_b}`").alias("_zb"))))
+    za = (F.col(cycle_a) - F.col("_za.mean")) / F.col("_za.sd")
+    zb = (F.col(cycle_b) - F.col("_zb.mean")) / F.col("_zb.sd")
+    ratio = null_divide(za, zb)
+    ratio = F.when(is_finite(ratio), ratio).otherwise(F.lit(0.0))
+    if bound is not None:
+        ratio = F.when(ratio > bound, F.lit(bound)).when(ratio < -bound, F.lit(-bound)) \
+            .otherwise(ratio)
+    return joined.withColumn(out, ratio).drop("_za", "_zb")
+
+
 def feature_scaler_stats(spark: SparkSession, source_dir: str,
                          config: RiskConfig = DEFAULT) -> DataFrame:
     """Scaling statistics fitted on the training rows and reused at scoring."""

@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from grouprisk.plans import statistics as st
@@ -81,3 +83,30 @@ def test_density_integrates_to_about_one(spark, sf_dir):
     rows = st.repayment_density(spark, sf_dir).filter("measure = 'final_pct'").collect()
     assert len(rows) == 101
     assert all(r["density"] >= 0 for r in rows)
+
+
+def test_scaled_cycle_ratio_is_bounded_and_filled(spark):
+    # Made-up cycle credits and their fitted statistics.
+    df = spark.createDataFrame([(1, 10.0, 4.0), (2, 50.0, 5.0), (3, 30.0, None), (4, 30.0, 6.0)],
+                               "id int, a double, b double")
+    stats = spark.createDataFrame([("a", 30.0, 10.0), ("b", 5.0, 1.0)],
+                                  "feature string, mean double, sd double")
+    out = {r["id"]: r["change_ab"] for r in st.scaled_cycle_ratio(df, "a", "b", stats).collect()}
+    assert out[1] == 2.0                 # (-2) / (-1)
+    assert out[2] == 0.0                 # z(b) = 0: undefined ratio becomes 0
+    assert out[3] == 0.0                 # missing cycle B credit
+    assert out[4] == 0.0
+    free = {r["id"]: r["change_ab"] for r in
+            st.scaled_cycle_ratio(df.filter("id = 1").withColumn("a", F.lit(500.0)), "a", "b",
+                                  stats, bound=None).collect()}
+    assert free[1] == -47.0
+    capped = st.scaled_cycle_ratio(df.filter("id = 1").withColumn("a", F.lit(500.0)), "a", "b",
+                                   stats).first()["change_ab"]
+    assert capped == -10.0
+
+
+def test_drop_columns_ignores_absent(spark):
+    from grouprisk.operators.schema import drop_columns
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "client_id bigint, district string, paid double")
+    assert drop_columns(df).columns == ["district", "paid"]
