@@ -19,6 +19,7 @@ Steps, all on the training seasons' group rows:
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -127,8 +128,8 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
     inputs = {"full": inputs_full,
               "cold_start": [c for c in inputs_full if c not in cold_omit]}
     trials = forest.tune(sample, inputs, fs, n_districts)
-    trained: dict[str, TrainedModel] = {}
-    for name in MODELS:
+
+    def fit_model(name: str) -> TrainedModel:
         cols = inputs[name]
         min_node, mtry = forest.select_params(trials[name])
         pilot = forest.fit_forest(sample, cols, fs.pilot_trees, mtry, min_node, fs,
@@ -140,8 +141,12 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
         points = holdout_points(final, holdout).persist()
         auc = curves.auc(points).first()["auc"]
         cutoff = pick_cutoff(points, base_rate, config)
-        trained[name] = TrainedModel(name, final, cols, cutoff, auc, pauc, base_rate,
-                                     min_node, mtry, trees)
+        return TrainedModel(name, final, cols, cutoff, auc, pauc, base_rate, min_node, mtry,
+                            trees)
+
+    # The two models are independent, so their fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
+        trained = dict(zip(MODELS, pool.map(fit_model, MODELS)))
     # A missing or infinite cold-start cutoff falls back to the full model's.
     full_cut = trained["full"].cutoff
     cold = trained["cold_start"]
