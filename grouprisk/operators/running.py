@@ -48,6 +48,20 @@ def quantile_buckets(df: DataFrame, order_col: str, partition_by: Sequence[str]
     ).drop("_bounds")
 
 
+def range_buckets(df: DataFrame, order_cols: Sequence[str], n_buckets: int = 64
+                  ) -> DataFrame:
+    """Add ``_bucket``: the index of the key range a row falls in, ranges ordered like
+    ``order_cols``.
+
+    Spark's range repartitioning picks the boundaries from a sample of the sort keys, so
+    buckets hold about equal numbers of rows even when many rows share a leading key part
+    (one large district, say); no row is dropped. Works for text keys, where
+    :func:`quantile_buckets` cannot be used.
+    """
+    return df.repartitionByRange(n_buckets, *order_cols).withColumn(
+        _BUCKET, F.spark_partition_id())
+
+
 def prefix_buckets(df: DataFrame, order_col: str, length: int = 3) -> DataFrame:
     """Add ``_bucket``: the first ``length`` characters of a text order column.
 

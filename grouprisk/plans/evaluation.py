@@ -7,13 +7,14 @@ run; groups missing from the outcome table drop. Every curve job reads the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import null_divide
 from grouprisk.functions.text import trim_text
 from grouprisk.operators import curves
+from grouprisk.operators.running import range_buckets, running_sum
 from grouprisk.plans.common import GROUP_KEY, load, load_risk_lists
 from grouprisk.plans.features import GROUP_CTES, client_table, group_labels
 from grouprisk.sources.roster import roster_keys
@@ -167,11 +168,18 @@ def flag_rate_by_route(spark: SparkSession, source_dir: str,
 
 
 def site_followup_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow-up order of flagged groups within each site, most at risk first."""
+    """Follow-up order of flagged groups within each site, most at risk first (name on ties).
+
+    The rank is a running count in (probability descending, name) order within each site,
+    computed over sampled key ranges, so one very large site is spread over many tasks.
+    """
     lists = latest_lists(load_risk_lists(spark, source_dir)).filter(F.col("will_default") == 1)
-    w = Window.partitionBy("season", "district", "site").orderBy(F.desc("p_default"),
-                                                                  F.asc("group_name"))
-    return lists.select(*GROUP_KEY, "p_default", F.row_number().over(w).alias("rank"))
+    site = ["season", "district", "site"]
+    staged = lists.select(*GROUP_KEY, "p_default", (-F.col("p_default")).alias("_neg_p"))
+    bucketed = range_buckets(staged, [*site, "_neg_p", "group_name"])
+    ranked = running_sum(bucketed, "_neg_p", {"rank": F.lit(1)}, partition_by=site,
+                         tie_breakers=("group_name",))
+    return ranked.select(*GROUP_KEY, "p_default", F.col("rank").cast("int").alias("rank"))
 
 
 def override_repaid(df: DataFrame, above: float = 99.5, factor: float = 0.5) -> DataFrame:

@@ -18,7 +18,7 @@ from grouprisk.functions.numeric import below, ieee_divide, is_infinite, pos_inf
 from grouprisk.functions.text import group_key
 from grouprisk.operators.ledger import (as_of_payments, client_summary, horizon_rows,
                                         late_recorded)
-from grouprisk.operators.running import prefix_buckets, running_sum
+from grouprisk.operators.running import range_buckets, running_sum
 from grouprisk.plans.common import GROUP_KEY, load, write_by_season
 from grouprisk.sources.ledger import ingest_ledger, typed_ledger
 from grouprisk.sources.roster import ROSTER_KEY, ingest_roster, roster_keys, roster_members
@@ -137,8 +137,8 @@ def leaders_table(members: DataFrame) -> DataFrame:
     """Leader label per group: the facilitator with the lowest client id, else a placeholder.
 
     Placeholders are numbered ``Missing Name1``, ``Missing Name2`` ... per season in ascending
-    key order. The numbering is a running count over leaderless groups, computed in key-prefix
-    buckets so no single task sees a whole season.
+    key order. The numbering is a running count over leaderless groups, computed in sampled key
+    ranges, so no single task sees a whole season or a whole large district.
     """
     lead = F.when(F.col("is_leader") == 1,
                   F.struct("client_id", "first_name", "last_name", "phone"))
@@ -156,7 +156,7 @@ def leaders_table(members: DataFrame) -> DataFrame:
     led = groups.filter(F.col("_lead").isNotNull()).select(
         *GROUP_KEY, "key", label.alias("leader_name"), F.lit(1).alias("has_leader"))
     leaderless = groups.filter(F.col("_lead").isNull()).select(*GROUP_KEY, "key")
-    numbered = running_sum(prefix_buckets(leaderless, "key"), "key",
+    numbered = running_sum(range_buckets(leaderless, ["season", "key"]), "key",
                            {"_i": F.lit(1)}, partition_by=["season"])
     missing = numbered.select(
         *GROUP_KEY, "key",
