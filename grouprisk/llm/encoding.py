@@ -1,9 +1,10 @@
 """Token ids of whole texts, from a public tokenizer file, inside Arrow tasks.
 
-Training texts repeat their words, so each distinct space-separated piece is encoded once per
-worker and texts are put together from the pieces' ids. That equals encoding the text at once
-for every tokenizer whose pre-tokenizer ends a token before white space, as byte-level and
-word-level BPE do. A text with two white-space characters in a row is encoded whole.
+Training texts repeat their words, so texts are cut into pieces, each distinct piece is encoded
+once per worker, and a text's ids are put together from those of its pieces. Cuts lie before a
+run of white space, and between a letter and a comma or full stop. The result equals encoding
+the text at once for every tokenizer whose pre-tokenizer ends a token at these places, as
+byte-level and word-level BPE do.
 """
 
 from __future__ import annotations
@@ -11,20 +12,36 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from grouprisk.llm.words import text_buffer, text_runs
+from grouprisk.llm.words import SPACE, Words, hash_words, text_buffer, text_runs
 
-#: Pieces that one worker remembers (about 200 bytes each); further ones are encoded each time.
-REMEMBERED = 500_000
+#: Pieces that one worker remembers (about 120 bytes each); further ones are encoded each time.
+REMEMBERED = 1_000_000
 _RUN_BYTES = 2_000_000
 
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP = np.zeros(256, bool)
+_STOP[[44, 46]] = True
+
+
+def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The pieces of every text; together they hold all of its bytes."""
+    starts = SPACE[data]
+    starts[1:] &= ~SPACE[data[:-1]]
+    starts[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    start = np.flatnonzero(starts)
+    return Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, offsets))
+
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens. Strings of
-    special tokens that occur in a text are ordinary text."""
+    """Encodes texts to unsigned 32-bit ids, without special tokens. Strings of special tokens
+    that occur in a text are ordinary text."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -32,33 +49,45 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.split(" ") for t in texts]
-        heads = self._encode([p[0] for p in parts])
-        tails = self._encode([" " + p[-1] if len(p) > 1 else "" for p in parts])
-        new = set().union(*[p[1:-1] for p in parts]).difference(self._known)
-        # A piece that is empty or ends in white space touches more white space.
-        plain = [p for p in new if p and not p[-1].isspace()]
-        fresh = dict.fromkeys(new) | dict(zip(plain, self._encode([" " + p for p in plain])))
-        if len(self._known) + len(fresh) <= REMEMBERED:
-            self._known.update(fresh)
-            ids_of = self._known.__getitem__
-        else:
-            ids_of = lambda p: fresh[p] if p in fresh else self._known[p]
-        out = []
-        for text, p, head, tail in zip(texts, parts, heads, tails):
-            middle = list(map(ids_of, p[1:-1]))
-            if None in middle or p[0][-1:].isspace():
-                out.append(self._encode([text])[0])
+        # Hash of a piece -> its entry; entry i has the ids from _edge[i] to _edge[i + 1].
+        self._known: dict[int, int] = {}
+        self._ids, self._edge = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._unsafe: set[int] = set()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text of a UTF-8 buffer."""
+        pieces = cut_pieces(data, offsets)
+        keys, first, at = np.unique(hash_words(pieces), return_index=True, return_inverse=True)
+        names = keys.tolist()
+        entries = list(map(self._known.get, names))
+        new = [i for i, entry in enumerate(entries) if entry is None]
+        spans = zip(pieces.start[first[new]].tolist(), pieces.end[first[new]].tolist())
+        texts = [data[a:b].tobytes().decode() for a, b in spans]
+        found, held = self._encode(texts), len(self._edge) - 1
+        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        edge = np.concatenate([self._edge, self._edge[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        for n, i in enumerate(new, held):
+            entries[i] = n
+        # White space beyond ASCII in front of a cut would belong to the next piece.
+        unsafe = {held + n for n, t in enumerate(texts) if t[-1] > "\x7f" and t[-1].isspace()}
+        if len(self._known) + len(new) <= REMEMBERED:
+            self._known.update((names[i], entries[i]) for i in new)
+            self._ids, self._edge = ids, edge
+            self._unsafe |= unsafe
+        entry = np.array(entries, np.int64)[at]
+        size = edge[entry + 1] - edge[entry]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        out = ids[np.repeat(edge[entry] - ends[:-1], size) + np.arange(ends[-1])]
+        whole = np.isin(entry, list(unsafe | self._unsafe)) if unsafe or self._unsafe else None
+        for text, (a, b) in enumerate(zip(pieces.first, pieces.first[1:])):
+            if whole is not None and whole[a:b].any():
+                own = data[offsets[text]:offsets[text + 1]].tobytes().decode()
+                yield np.array(self._encode([own])[0], np.uint32)
             else:
-                out.append(b"".join((head, *middle, tail)))
-        return out
+                yield out[ends[a]:ends[b]]
 
 
 @lru_cache(maxsize=2)
@@ -73,10 +102,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def encoded(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple[int, bytes]]:
-    """(row, ids with the end id) of each text in column 1, a bounded run of texts at a time."""
-    texts, end = batch.column(1), np.array([end_id], "<u4").tobytes()
-    _, offsets = text_buffer(texts)
+    """(row, little-endian ids with the end id) of each text in column 1, in order."""
+    data, offsets = text_buffer(batch.column(1))
+    end = np.array([end_id], "<u4").tobytes()
     for lo, hi in text_runs(offsets, _RUN_BYTES):
-        run = [t or "" for t in texts[lo:hi].to_pylist()]
-        for row, ids in enumerate(encoder(path).encode(run), lo):
-            yield row, ids + end
+        own = offsets[lo:hi + 1]
+        for row, ids in enumerate(encoder(path).encode(data[own[0]:own[-1]], own - own[0]), lo):
+            yield row, ids.astype("<u4").tobytes() + end

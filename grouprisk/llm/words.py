@@ -16,8 +16,8 @@ import xxhash
 SPACE_REGEX = r"[\x20\x09-\x0D]"
 WORD_REGEX = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -71,7 +71,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     """Find the words of every text; ``lower`` folds A-Z to a-z."""
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
