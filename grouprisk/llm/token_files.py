@@ -161,9 +161,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
      .mapInArrow(segments, SEGMENTS).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, ids: str = "ids") -> DataFrame:
     """One row per document: id, start (ids of all documents before it), n_tokens, ids (as
-    little-endian unsigned 32-bit bytes)."""
+    little-endian unsigned 32-bit bytes).
+
+    ``ids`` is an expression of what to keep of the ids; they then need not be shuffled whole.
+    """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -185,6 +188,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
     return (table.select("shard", "start_in_shard", "doc_ids", "lengths", "segment")
             .mapInArrow(documents, "shard int, id long, start long, n_tokens long, ids binary")
+            .withColumn("ids", F.expr(ids))
             .join(before, F.col("shard") == F.col("of"))
             .select("id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids"))
 
@@ -194,6 +198,5 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(read_table(spark, source_dir, "documents"), path,
                       tokenizer_path("word_bpe_49k.json"), end_id=1)
-    return (read_token_files(spark, path)
-            .select(F.col("id").alias("doc_id"), "start", "n_tokens",
-                    F.crc32("ids").alias("ids_crc32")))
+    return (read_token_files(spark, path, "crc32(ids)")
+            .withColumnsRenamed({"id": "doc_id", "ids": "ids_crc32"}))
