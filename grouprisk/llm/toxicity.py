@@ -25,7 +25,7 @@ from grouprisk.llm.tables import read_table
 from grouprisk.llm.workers import provide_library
 
 #: Labelled texts that the classifier is fitted on, at most, of each kind.
-ORDINARY_TEXTS, TOXIC_TEXTS = 10_000, 5_000
+ORDINARY_TEXTS, TOXIC_TEXTS = 6_000, 3_000
 #: (texts in which a word must recur, bytes of the toxic dictionary); calibration picks one.
 CHOICES = ((3, 1024), (3, 4096), (5, 1024), (5, 4096))
 _ORDINARY_BYTES = 110_000
@@ -89,7 +89,7 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
         return b" ".join(samples)[-size:]
 
 
-def _toxic_samples(toxic: list[list[bytes]], seen: Counter, ordinary: Counter, n_ordinary: int,
+def _toxic_samples(toxic: list[tuple[bytes, ...]], seen: Counter, ordinary: Counter, n_ordinary: int,
                    recurs: int) -> list[bytes]:
     """What is left of toxic texts without the words that ordinary texts use as well."""
     kept = {w for w, n in seen.items() if n >= recurs and len(w) > 2
@@ -117,21 +117,23 @@ def fit(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
 
     Without both kinds of labels in both halves, every text gets the share of toxic labels.
     """
-    words, labels = [windows(t) for t in texts], np.array(labels, int)
+    shared: dict[bytes, bytes] = {}  # one object for each distinct word, however many texts use it
+    words = [tuple(shared.setdefault(w, w) for w in dict.fromkeys(windows(t))) for t in texts]
+    labels = np.array(labels, int)
     half = np.arange(len(words)) % 2
     split = {(h, y): [words[i] for i in np.flatnonzero((half == h) & (labels == y))]
              for h in (0, 1) for y in (0, 1)}
     if not all(split.values()):
         share = float(np.clip(labels.mean() if len(labels) else 0, 1e-6, 1 - 1e-6))
         return ToxicityModel(b"", b"", (), (float(np.log(share / (1 - share))), 0.0, 0.0))
-    seen, ordinary = (Counter(w for t in split[0, y] for w in set(t)) for y in (1, 0))
+    seen, ordinary = (Counter(w for t in split[0, y] for w in t) for y in (1, 0))
     plain = _dictionary(_ORDINARY_BYTES, [b" ".join(t) for t in split[0, 0]])
     n1, n0 = len(split[1, 1]), len(split[1, 0])
     best = None
     for recurs, size in CHOICES:
         toxic = _dictionary(size, _toxic_samples(split[0, 1], seen, ordinary, len(split[0, 0]), recurs))
         lengths = _Lengths(plain, toxic)
-        cells = {y: [[lengths[w] for w in set(t)] for t in split[1, y]] for y in (0, 1)}
+        cells = {y: [[lengths[w] for w in t] for t in split[1, y]] for y in (0, 1)}
         found = {y: Counter(c for t in cells[y] for c in set(t)) for y in (0, 1)}
         odds = {c: float(np.log((found[1][c] + 0.5) / (n1 + 1)) - np.log((found[0][c] + 0.5 * n0 / n1) / (n0 + n0 / n1)))
                 for c in found[0] | found[1]}
