@@ -27,7 +27,7 @@ from grouprisk.llm.workers import provide_library
 #: Labelled texts that the classifier is fitted on, at most, of each kind.
 ORDINARY_TEXTS, TOXIC_TEXTS = 6_000, 3_000
 #: (texts in which a word must recur, bytes of the toxic dictionary); calibration picks one.
-CHOICES = ((3, 1024), (3, 4096), (5, 1024), (5, 4096))
+CHOICES = ((5, 1024), (10, 1024), (20, 1024), (40, 1024), (20, 2048))
 _ORDINARY_BYTES = 110_000
 #: Windows lie between bytes that both dictionaries end with: zstandard stores very short inputs
 #: as they are and finds no match in their last bytes. These bytes are in no UTF-8 text.
@@ -112,6 +112,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _log_odds(cells: list[list[tuple]], labels: np.ndarray) -> dict[tuple, float]:
+    """How much likelier each triple of lengths is to occur in a toxic text, in logarithms."""
+    n1, n0 = max(int(labels.sum()), 1), max(int((1 - labels).sum()), 1)
+    found = [Counter(c for own, label in zip(cells, labels) if label == y for c in set(own)) for y in (0, 1)]
+    return {c: float(np.log((found[1][c] + 0.5) / (n1 + 1)) - np.log((found[0][c] + 0.5 * n0 / n1) / (n0 + n0 / n1)))
+            for c in found[0] | found[1]}
+
+
 def fit(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
     """Train the dictionaries on the even texts and calibrate on the odd ones.
 
@@ -128,21 +136,22 @@ def fit(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
         return ToxicityModel(b"", b"", (), (float(np.log(share / (1 - share))), 0.0, 0.0))
     seen, ordinary = (Counter(w for t in split[0, y] for w in t) for y in (1, 0))
     plain = _dictionary(_ORDINARY_BYTES, [b" ".join(t) for t in split[0, 0]])
-    n1, n0 = len(split[1, 1]), len(split[1, 0])
-    best = None
+    y = np.repeat([0, 1], [len(split[1, 0]), len(split[1, 1])])
+    turn, best = np.arange(len(y)) % 2, None
     for recurs, size in CHOICES:
         toxic = _dictionary(size, _toxic_samples(split[0, 1], seen, ordinary, len(split[0, 0]), recurs))
         lengths = _Lengths(plain, toxic)
-        cells = {y: [[lengths[w] for w in t] for t in split[1, y]] for y in (0, 1)}
-        found = {y: Counter(c for t in cells[y] for c in set(t)) for y in (0, 1)}
-        odds = {c: float(np.log((found[1][c] + 0.5) / (n1 + 1)) - np.log((found[0][c] + 0.5 * n0 / n1) / (n0 + n0 / n1)))
-                for c in found[0] | found[1]}
-        x = np.array([_features([odds[c] for c in t]) for y in (0, 1) for t in cells[y]])
-        y = np.repeat([0, 1], [n0, n1])
+        cells = [[lengths[w] for w in t] for label in (0, 1) for t in split[1, label]]
+        # The weights are fitted on texts whose own lengths did not enter the log-odds.
+        x = np.empty((len(y), 3))
+        for t in (0, 1):
+            odds = _log_odds([c for c, u in zip(cells, turn) if u != t], y[turn != t])
+            for i in np.flatnonzero(turn == t):
+                x[i] = _features([odds.get(c, 0.0) for c in cells[i]])
         w = _logistic(x, y)
         loss = np.log1p(np.exp(-(2 * y - 1) * (x @ w).clip(-30, 30))).mean()
         if best is None or loss < best[0]:
-            best = loss, ToxicityModel(plain, toxic, tuple(odds.items()), tuple(map(float, w)))
+            best = loss, ToxicityModel(plain, toxic, tuple(_log_odds(cells, y).items()), tuple(map(float, w)))
     return best[1]
 
 
