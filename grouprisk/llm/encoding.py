@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from grouprisk.llm.words import SPACE, Words, hash_words, text_buffer, text_runs
+from grouprisk.llm.workers import kept_in_worker
 
 #: Pieces that one worker remembers (about 120 bytes each); further ones are encoded each time.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _RUN_BYTES = 2_000_000
 
 _LETTER = np.zeros(256, bool)
@@ -90,12 +90,6 @@ class PieceEncoder:
                 yield out[ends[a]:ends[b]]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file; it outlives single tasks."""
-    return PieceEncoder(path)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -104,8 +98,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def encoded(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple[int, bytes]]:
     """(row, little-endian ids with the end id) of each text in column 1, in order."""
     data, offsets = text_buffer(batch.column(1))
-    end = np.array([end_id], "<u4").tobytes()
+    end, encoder = np.array([end_id], "<u4").tobytes(), kept_in_worker(path, lambda: PieceEncoder(path))
     for lo, hi in text_runs(offsets, _RUN_BYTES):
         own = offsets[lo:hi + 1]
-        for row, ids in enumerate(encoder(path).encode(data[own[0]:own[-1]], own - own[0]), lo):
+        for row, ids in enumerate(encoder.encode(data[own[0]:own[-1]], own - own[0]), lo):
             yield row, ids.astype("<u4").tobytes() + end

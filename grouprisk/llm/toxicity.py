@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouprisk.llm.tables import read_table
-from grouprisk.llm.workers import provide_library
+from grouprisk.llm.workers import kept_in_worker, provide_library
 
 #: Labelled texts that the classifier is fitted on, at most, of each kind.
 ORDINARY_TEXTS, TOXIC_TEXTS = 6_000, 3_000
@@ -32,7 +31,7 @@ _ORDINARY_BYTES = 110_000
 #: Windows lie between bytes that both dictionaries end with: zstandard stores very short inputs
 #: as they are and finds no match in their last bytes. These bytes are in no UTF-8 text.
 _FRAME = bytes(range(128, 168))
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 
 
 def windows(text: str | None) -> list[bytes]:
@@ -155,23 +154,24 @@ def fit(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
     return best[1]
 
 
-@lru_cache(maxsize=1)
-def _odds_of(model: ToxicityModel) -> _Odds:
-    return _Odds(model)
+class Scorer:
+    """Scores texts with a model; it remembers the windows that it has compressed."""
 
+    def __init__(self, model: ToxicityModel):
+        self._weights, self._odds = np.array(model.weights), _Odds(model) if model.odds else None
 
-def score_text(model: ToxicityModel, text: str | None) -> float:
-    """The probability that a text is toxic; without words, that of a text that shows no sign."""
-    odds = _odds_of(model)
-    z = float(np.dot(model.weights, _features([odds[w] for w in set(windows(text))] if model.odds else [])))
-    return 1 / (1 + np.exp(-min(max(z, -30), 30)))
+    def __call__(self, text: str | None) -> float:
+        """The probability that a text is toxic; without words, that of one that shows no sign."""
+        odds = [self._odds[w] for w in set(windows(text))] if self._odds is not None else []
+        return float(1 / (1 + np.exp(-np.clip(self._weights @ _features(odds), -30, 30))))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """The score of each whole text, 0 to 1."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([score_text(model, t) for t in texts], dtype=float)
+        scorer = kept_in_worker(model, lambda: Scorer(model))
+        return pd.Series([scorer(t) for t in texts], dtype=float)
 
     return score(text)
 

@@ -1,14 +1,28 @@
-"""Makes the library importable in Spark's Python workers, installed there or not."""
+"""Spark's Python workers: the library's sources and long-lived objects in them."""
 
 from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Callable, Hashable
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 _provided: set[str] = set()
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes, kept for later tasks of this worker until another key is asked for.
+
+    Workers outlive jobs, so only one such object is held at a time.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
 
 
 def provide_library(spark: SparkSession) -> None:
