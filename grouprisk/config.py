@@ -95,16 +95,13 @@ class CostPolicy:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Random-forest sizes. Tree counts follow the programme's rule of 200 + 100 per tuning
-    step, capped at 800, and 500 for more than 100,000 training rows."""
+    """Random-forest sizes, the same for every number of training rows."""
 
     tune_steps: int = 3
     tune_repeats: int = 3
     tune_trees: int = 100
     pilot_trees: int = 200
-    max_trees: int = 800
-    large_rows: int = 100_000
-    large_trees: int = 500
+    final_trees: int = 500
     max_depth: int = 12
     tuning_sample: int = 30_000
     mtry_start: int = 1
@@ -112,11 +109,6 @@ class ForestSettings:
     min_improvement: float = 1e-5
     seed: int = 2017
 
-    def final_trees(self, n_rows: int) -> int:
-        if n_rows > self.large_rows:
-            return self.large_trees
-        return min(200 + 100 * self.tune_steps, self.max_trees)
-
 
 @dataclass(frozen=True)
 class RiskConfig:

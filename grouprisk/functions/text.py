@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space that exports leave around values.
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
+
+
 def trim_text(c: Column) -> Column:
-    """Trim leading and trailing spaces; case, accents and inner text are kept."""
-    return F.trim(c)
+    """Trim leading and trailing white space; case, accents and inner text are kept."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def trim_or_null(c: Column) -> Column:

@@ -136,7 +136,7 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
                                   n_districts)
         pilot_points = holdout_points(pilot, holdout)
         pauc = curves.partial_auc(pilot_points, 0.5).first()["pauc"]
-        trees = fs.final_trees(n_train)
+        trees = fs.final_trees
         final = forest.fit_forest(train, cols, trees, mtry, min_node, fs, n_districts)
         points = holdout_points(final, holdout).persist()
         auc = curves.auc(points).first()["auc"]

@@ -48,26 +48,23 @@ def quantile_buckets(df: DataFrame, order_col: str, partition_by: Sequence[str]
     ).drop("_bounds")
 
 
-def range_buckets(df: DataFrame, order_cols: Sequence[str], n_buckets: int = 64
-                  ) -> DataFrame:
-    """Add ``_bucket``: the index of the key range a row falls in, ranges ordered like
-    ``order_cols``.
-
-    Spark's range repartitioning picks the boundaries from a sample of the sort keys, so
-    buckets hold about equal numbers of rows even when many rows share a leading key part
-    (one large district, say); no row is dropped. Works for text keys, where
-    :func:`quantile_buckets` cannot be used.
+def range_buckets(df: DataFrame, order_cols: Sequence[str], n_buckets: int = 64,
+                  drawn: int = 100) -> DataFrame:
+    """Add ``_bucket``: the number of range boundaries below the row's sort key.
+
+    The boundaries come from a sample of ``n_buckets * drawn`` sort keys, the lowest by hash, so
+    every evaluation draws the same ones and a row's bucket depends only on its own values.
+    Buckets hold about equal numbers of rows even when many share a leading key part (one large
+    district, say). Works for text keys, where :func:`quantile_buckets` cannot be used.
     """
-    return df.repartitionByRange(n_buckets, *order_cols).withColumn(
-        _BUCKET, F.spark_partition_id())
-
-
-def prefix_buckets(df: DataFrame, order_col: str, length: int = 3) -> DataFrame:
-    """Add ``_bucket``: the first ``length`` characters of a text order column.
-
-    Truncation keeps lexicographic order, so each prefix covers a contiguous key range.
-    """
-    return df.withColumn(_BUCKET, F.substring(F.col(order_col), 1, length))
+    key = F.struct(*order_cols)
+    sample = df.select(key.alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(n_buckets * drawn)
+    ordered = F.array_sort(F.collect_list("_key"))
+    bounds = sample.agg(ordered.alias("_keys")).select(F.transform(
+        F.sequence(F.lit(1), F.lit(n_buckets - 1)),
+        lambda i: F.get("_keys", F.floor(i * F.size("_keys") / n_buckets).cast("int"))).alias("_bounds"))
+    return df.crossJoin(F.broadcast(bounds)).withColumn(
+        _BUCKET, F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
 
 
 def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
@@ -76,7 +73,7 @@ def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
     """Running sums of ``values`` in ``order_col`` order within ``partition_by``.
 
     ``df`` must already carry ``_bucket`` (see :func:`quantile_buckets`,
-    :func:`prefix_buckets`). Rows tied on ``order_col`` are summed in an arbitrary order, so
+    :func:`range_buckets`); a row whose bucket has no total stops the job. Rows tied on ``order_col`` are summed in an arbitrary order, so
     callers aggregate ties first when the result must not depend on it. ``inclusive=False``
     gives the sum of the rows strictly before each row. ``tie_breakers`` order rows that tie
     on ``order_col`` (ties always share a bucket).
@@ -97,9 +94,10 @@ def running_sum(df: DataFrame, order_col: str, values: dict[str, Column],
     upto = 0 if inclusive else -1
     within = (Window.partitionBy(*parts, _BUCKET).orderBy(*row_order)
               .rowsBetween(Window.unboundedPreceding, upto))
-    out = null_safe_join(staged, offsets, [*parts, _BUCKET])
+    out = null_safe_join(staged, offsets, [*parts, _BUCKET], "left")
+    lost = F.raise_error(F.lit("a row's bucket differs between two readings of the table"))
     out = out.select(
         *[c for c in df.columns if c != _BUCKET],
-        *[(F.col(f"_o_{k}") + F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0))).alias(k)
+        *[(F.coalesce(F.col(f"_o_{k}"), lost) + F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0))).alias(k)
           for k in values])
     return out

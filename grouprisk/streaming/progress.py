@@ -1,17 +1,13 @@
 """Current-season group repayment progress, kept up to date as ledger files arrive.
 
-The ledger lands as Parquet files in a folder, in the order the rows were recorded. A
-Structured Streaming query reads the folder, keeps the current season's payments known by the
-cutoff, and drops repeated transaction ids within an event-time watermark on ``recorded_at``
-(a re-exported row carries the same recording time, so its copy arrives together with it).
-Each micro-batch is reduced to one row per client and written with ``foreachBatch`` into a
-folder named by the batch id, overwriting it: a batch replayed after a failure rewrites the
-same folder, so no row is lost or counted twice. The checkpoint keeps the source offsets and the
-de-duplication state.
+The ledger lands as Parquet files in a folder. A Structured Streaming query reads the folder and
+keeps the current season's payments known by the cutoff. Each micro-batch is written with
+``foreachBatch`` into a folder named by the batch id, overwriting it: a batch replayed after a
+failure rewrites the same folder. The checkpoint keeps the source offsets.
 
 The progress table is a batch read: the roster's current-season groups joined to the summed
-client rows. State is one small row per client and batch, so it grows with the number of
-paying clients, not with the ledger.
+payments. Transaction ids are kept with the payments and repeats are removed when the table is
+read, so a payment counts once however late it or its copy arrives.
 """
 
 from __future__ import annotations
@@ -26,35 +22,29 @@ from grouprisk.functions.text import checked_season, trim_text
 from grouprisk.sources.roster import GROUP_COLUMNS
 from grouprisk.sources.tables import LEDGER_SCHEMA
 
-STATE_SCHEMA = "client_id bigint, paid decimal(28,2), rows bigint"
+STATE_SCHEMA = "txn_id bigint, client_id bigint, amount decimal(18,2)"
 PROGRESS_COLUMNS = ("district", "site", "group_name", "members", "payers", "credit", "paid",
                     "cutoff_pct")
 
 
-def current_payments(stream: DataFrame, config: RiskConfig = DEFAULT,
-                     dedup_delay: str = "30 days") -> DataFrame:
-    """Current-season payments dated by the cutoff, one row per transaction id."""
+def current_payments(stream: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Current-season payments dated by the cutoff; a transaction may repeat."""
     cal = config.calendar
     t = trim_text(F.col("txn_type"))
-    rows = stream.filter(
+    return stream.filter(
         (F.col("season") == cal.current_season)
         & F.col("repayment_date").isNotNull() & F.col("amount").isNotNull()
         & (F.col("repayment_date") <= F.lit(cal.as_of))
         & (F.col("repayment_date") <= F.lit(cal.current_horizon))
-        & t.isin(*PAYMENT_TYPES))
-    return (rows.withWatermark("recorded_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["txn_id"]))
+        & t.isin(*PAYMENT_TYPES)).select(
+            "txn_id", "client_id", F.col("amount").cast("decimal(18,2)").alias("amount"))
 
 
 def _write_batch(state_dir: str):
     base = state_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_client = batch.groupBy("client_id").agg(
-            F.sum(F.col("amount").cast("decimal(18,2)")).cast("decimal(28,2)")
-            .alias("paid"),
-            F.count(F.lit(1)).alias("rows"))
-        per_client.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        batch.dropDuplicates(["txn_id"]).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
 
     return write
 
@@ -94,9 +84,9 @@ def group_progress(spark: SparkSession, raw_roster: DataFrame, state_dir: str,
     """Per current-season roster group: members, payers, credit, paid and cutoff %."""
     members = member_rows(raw_roster, config).filter(
         F.col("season") == config.calendar.current_season).drop("season")
-    paid = spark.read.schema(STATE_SCHEMA).parquet(state_dir.rstrip("/")).groupBy(
-        "client_id").agg(F.sum("paid").cast("double").alias("paid"),
-                         F.sum("rows").alias("rows"))
+    paid = spark.read.schema(STATE_SCHEMA).parquet(state_dir.rstrip("/")).dropDuplicates(
+        ["txn_id"]).groupBy("client_id").agg(F.sum("amount").cast("double").alias("paid"),
+                                             F.count("txn_id").alias("rows"))
     joined = members.join(paid, "client_id", "left")
     g = joined.groupBy(*GROUP_COLUMNS).agg(
         F.count_distinct("client_id").alias("members"),

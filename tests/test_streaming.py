@@ -68,3 +68,15 @@ def test_restart_counts_each_transaction_once(spark):
     assert rows["Alpha"]["cutoff_pct"] == 4.0
     assert rows["Beta"]["paid"] == 30.0
     assert set(rows) == {"Alpha", "Beta", "Gamma"}
+
+
+def test_late_payments_count_once(spark):
+    base = tempfile.mkdtemp(prefix="progress-late-")
+    landing, state, ckpt = (os.path.join(base, p) for p in ("landing", "state", "ckpt"))
+    # Made-up payments: one recorded 60 days before those that arrived first, then its copy.
+    late = (500, 1, 2017, dt.date(2017, 1, 1), 25.0, "Receipt\t", dt.datetime(2017, 1, 1))
+    for rows in (_ledger_rows(0, 3), [late], _ledger_rows(3, 1), [late]):
+        _write(spark, rows, landing)
+        start_progress_stream(spark, landing, state, ckpt).awaitTermination()
+    alpha = {r["group_name"]: r for r in group_progress(spark, _roster(spark), state).collect()}["Alpha"]
+    assert alpha["paid"] == 55.0
