@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of ids; loops are ignored. The number of rounds grows with the
     logarithm of a component's length. A node's neighbours are never gathered in one place.
     """
-    edges = edges.toDF("a", "b").filter("a <> b").distinct()
+    # Written first: a round reads its edges more than once and must see the same ones each time.
+    edges = stored(edges.toDF("a", "b").filter("a <> b").distinct(), "components")
     seen = None
     while True:
         edges = stored(_round(edges), "components")

@@ -128,7 +128,7 @@ def _links(ids: np.ndarray, used: list[tuple[int, int]]) -> pa.Table:
 def _compare_sketches(least: float):
     """Links between the texts of each bucket whose sketches agree in at least that share."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("task")
+        table = table.sort_by([("task", "ascending"), ("id", "ascending")])
         ids, task = table.column("id").to_numpy(), table.column("task").to_numpy()
         rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
         first, last = (np.searchsorted(task, task, side=s) for s in ("left", "right"))
@@ -149,7 +149,7 @@ def _compare_sketches(least: float):
 def _compare_sets(width: int, percent: int):
     """Links between the texts of each cluster whose shingle sets are similar enough."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("task")
+        table = table.sort_by([("task", "ascending"), ("id", "ascending")])
         ids, task = table.column("id").to_numpy(), table.column("task").to_numpy()
         sets = [s for run_ in shingle_sets(table.column("text"), width) for s in run_]
         labels, used = np.arange(len(ids)), []

@@ -24,7 +24,7 @@ from grouprisk.llm.tables import read_table
 from grouprisk.llm.workers import kept_in_worker, provide_library
 
 #: Labelled texts that the classifier is fitted on, at most, of each kind.
-ORDINARY_TEXTS, TOXIC_TEXTS = 6_000, 3_000
+ORDINARY_TEXTS, TOXIC_TEXTS = 4_000, 2_000
 #: (texts in which a word must recur, bytes of the toxic dictionary); calibration picks one.
 CHOICES = ((5, 1024), (10, 1024), (20, 1024), (40, 1024), (20, 2048))
 _ORDINARY_BYTES = 110_000
