@@ -13,7 +13,7 @@ from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import is_finite
 from grouprisk.operators import schema as S
 from grouprisk.plans.common import load
-from grouprisk.plans.features import GROUP_FEATURE_COLUMNS
+from grouprisk.plans.features import client_table, group_table
 from grouprisk.functions.text import checked_season, trim_or_null
 from grouprisk.sources.roster import (GROUP_COLUMNS, ROSTER_KEY, cycle_columns,
                                       own_season_cycle, roster_keys)
@@ -132,18 +132,18 @@ def district_symmetric_difference(spark: SparkSession, source_dir: str,
 
 
 def model_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which group feature columns feed the full model and which the cold-start model."""
+    """Which columns of the folder's group table feed the full and the cold-start model."""
     from grouprisk.models.features import cold_start_excluded, full_excluded
 
     rows = []
-    for c in GROUP_FEATURE_COLUMNS:
+    for c in group_table(client_table(*load(spark, source_dir))).columns:
         full = int(c not in full_excluded())
         rows.append((c, full, int(full and c not in cold_start_excluded())))
     return S.names_frame(spark, rows, "column string, in_full int, in_cold_start int")
 
 
-def product_features(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Per distinct roster row: maize and fertiliser sums, energy uptake, cycle credit ratio.
+def product_rows(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Per distinct roster row: maize and fertiliser sums, energy uptake, cycle credits and ratio.
 
     Fertiliser is summed over the ``fertiliser_sum`` columns only when the export has a
     ``fertiliser_gate`` column at all; the cycle ratio uses the row's own season columns and
@@ -165,10 +165,16 @@ def product_features(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
         *[trim_or_null(F.col(c)).alias(c) for c in GROUP_COLUMNS],
         maize.alias("maize_general"), fert.alias("maize_fert"), energy.alias("energy"),
         F.when(is_finite(ratio), ratio).otherwise(F.lit(0.0)).alias("change_ab"),
+        a.alias("cycle_a_credit"), b.alias("cycle_b_credit"),
     )
     return rows.dropDuplicates(list(ROSTER_KEY))
 
 
+def product_features(raw: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Product uptake per distinct roster row (see :func:`product_rows`)."""
+    return product_rows(raw, config).drop("cycle_a_credit", "cycle_b_credit")
+
+
 def client_product_features(spark: SparkSession, source_dir: str,
                             config: RiskConfig = DEFAULT) -> DataFrame:
     """Product-uptake features of every roster row from keyword-matched columns."""
