@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouprisk.config import DEFAULT, RiskConfig
-from grouprisk.models import forest
+from grouprisk.models import explain, forest
 from grouprisk.models.features import CATEGORICAL, model_inputs
 from grouprisk.operators import curves, stats
 from grouprisk.operators.schema import numeric_columns
-from grouprisk.plans.common import GROUP_KEY
+from grouprisk.plans.common import GROUP_KEY, shared_dir
 from grouprisk.plans.features import GROUP_FEATURE_COLUMNS
 from grouprisk.plans.statistics import (apply_scaler, prune_correlated, sample_keys,
                                         scaler_stats, exact_split_sides, training_groups,
@@ -65,6 +65,7 @@ class TrainingRun:
     districts: DataFrame
     train: DataFrame
     holdout: DataFrame
+    ranking: DataFrame
     dropped: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
     trials: dict[str, list] = field(default_factory=dict)
@@ -156,7 +157,11 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
         raise ModelGateFailed(f"full model holdout AUC {trained['full'].auc} is not above "
                               f"{config.auc_floor}")
     prepared.unpersist()
-    return TrainingRun(trained, scaler, districts, train, holdout, dropped,
+    shared_dir(spark)  # makes sure the checkpoint folder is set
+    full = trained["full"]
+    ranking = explain.permutation_importance(full.pipeline, holdout, full.inputs, repeats=3,
+                                             seed=fs.seed).checkpoint()
+    return TrainingRun(trained, scaler, districts, train, holdout, ranking, dropped,
                        {"n_train": n_train, "n_holdout": n_holdout}, trials)
 
 
@@ -215,6 +220,7 @@ def save_bundle(spark: SparkSession, run: TrainingRun, path: str) -> None:
         .write.mode("overwrite").parquet(f"{path}/meta")
     run.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
     run.districts.write.mode("overwrite").parquet(f"{path}/districts")
+    run.ranking.write.mode("overwrite").parquet(f"{path}/ranking")
     summary_frame(spark, run).write.mode("overwrite").parquet(f"{path}/summary")
     gini_importance(spark, run).write.mode("overwrite").parquet(f"{path}/importance")
     curve_report(run).write.mode("overwrite").parquet(f"{path}/curves")
@@ -223,9 +229,13 @@ def save_bundle(spark: SparkSession, run: TrainingRun, path: str) -> None:
 
 @dataclass
 class Bundle:
+    """All that scoring needs: the models, the scaling of their inputs, the districts that
+    training saw, and the inputs ranked by importance, which choose what imputation looks at."""
+
     models: dict[str, TrainedModel]
     scaler: DataFrame
     districts: DataFrame
+    ranking: DataFrame
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -236,11 +246,12 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
             r["model"], PipelineModel.load(f"{path}/{r['model']}"), json.loads(r["inputs"]),
             r["cutoff"], r["auc"], None, r["base_rate"], r["min_node"], r["mtry"], r["trees"])
     return Bundle(models, spark.read.parquet(f"{path}/scaler"),
-                  spark.read.parquet(f"{path}/districts"))
+                  spark.read.parquet(f"{path}/districts"),
+                  spark.read.parquet(f"{path}/ranking"))
 
 
 def bundle_of(run: TrainingRun) -> Bundle:
-    return Bundle(run.models, run.scaler, run.districts)
+    return Bundle(run.models, run.scaler, run.districts, run.ranking)
 
 
 __all__ = ["train_models", "save_bundle", "load_bundle", "Bundle", "TrainingRun",

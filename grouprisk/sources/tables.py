@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROSTER_CORE = T.StructType([
@@ -75,6 +76,15 @@ def _check_declared(df: DataFrame, declared: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def source_version(spark: SparkSession, source_dir: str) -> int:
+    """A number that changes when a file of the roster or the ledger is added, removed or
+    rewritten. Files are listed, not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(source_dir, name) for name in ("roster", "ledger")]))
+    state = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return int(files.agg(F.sum(state)).first()[0] or 0)
+
+
 def read_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     """The season roster export: declared core columns plus whatever product columns it has."""
     df = spark.read.parquet(table_path(source_dir, "roster"))
