@@ -4,7 +4,8 @@ Long tokens that mix letters and digits are tested against the uniform distribut
 encoding they seem to use. Random keys pass such tests with evenly spread p-values, while
 identifiers, paths and made-up words pile up near zero. How many random tokens there are can
 therefore be read off the upper half of the p-values, and for each encoding and length the
-threshold is the lowest p-value above which the share of other tokens stays below a limit.
+threshold is the lowest p-value above which the share of other tokens stays below a limit. Where
+tokens are too few to show that share, a fixed p-value is the threshold.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouprisk.llm.tables import read_table, stored
@@ -39,6 +40,10 @@ ENCODINGS = {
 }
 #: Share of non-random tokens that a threshold may let in.
 FALSE_SHARE = 0.05
+#: Lowest p-value that is accepted where there are too few tokens to tell random ones from others.
+FLOOR = 0.02
+#: With fewer tokens in a class, two standard errors are allowed for instead of one.
+FEW = 50
 _BINS = 50
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -115,19 +120,33 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "base", "tested"])
 
 
+def lowest_bin(counts: np.ndarray, false_share: float) -> int:
+    """The lowest accepted bin of a histogram of p-values, at most the middle one.
+
+    The upper half tells how many random tokens there are. A lower bin is left out only if the
+    excess over their number exceeds the allowed share by more than the error of the estimate: few
+    tokens, or a single one, are accepted down to FLOOR. Bins below that need the opposite, counts
+    that show them to be random.
+    """
+    below = np.arange(_BINS // 2 + 1)
+    accepted = counts[::-1].cumsum()[::-1][below]
+    lower = 0.5 - below / _BINS
+    excess = accepted - 2 * accepted[-1] * (lower + 0.5)
+    error = np.sqrt(accepted / (lower + 0.5) * lower * (1 + 2 * lower))
+    slack = np.where(below >= FLOOR * _BINS, 2 if accepted[0] < FEW else 1, -1) * error
+    return int(np.argmax(excess <= false_share * accepted + slack))
+
+
 def _thresholds(found: DataFrame, false_share: float) -> dict[int, int]:
     """For each class of encoding and length, the lowest bin of p-values that is accepted.
 
-    The histogram covers all documents and has at most 60 classes of 50 bins.
+    The histogram covers all documents; its size is bounded by the classes and bins. Each class is
+    judged alone: what else the documents hold does not decide whether a rare key is found.
     """
-    counts = (found.select(F.explode("tested").alias("t")).groupBy("t.class", "t.bin").count())
-    above = Window.partitionBy("class").orderBy(F.col("bin").desc())
-    upper = F.sum(F.when(F.col("bin") >= _BINS // 2, F.col("count")).otherwise(0)).over(Window.partitionBy("class"))
-    random = 2 * upper * (1 - F.col("bin") / _BINS)
-    rows = (counts.withColumn("accepted", F.sum("count").over(above)).withColumn("random", random)
-            .filter(F.col("accepted") - F.col("random") <= false_share * F.col("accepted"))
-            .groupBy("class").agg(F.min("bin").alias("bin")).collect())
-    return {r["class"]: r["bin"] for r in rows}
+    counts: dict[int, np.ndarray] = {}
+    for r in found.select(F.explode("tested").alias("t")).groupBy("t.class", "t.bin").count().collect():
+        counts.setdefault(r["class"], np.zeros(_BINS, np.int64))[r["bin"]] = r["count"]
+    return {k: lowest_bin(c, false_share) for k, c in counts.items()}
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
