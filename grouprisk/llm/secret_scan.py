@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ FEW = 50
 _BINS = 50
 
 SPAN = "struct<start:int,kind:int,end:int>"
-FOUND = f"id long, base array<{SPAN}>, tested array<struct<start:int,end:int,class:int,bin:int>>"
+FOUND = f"id long, base array<{SPAN}>, tested array<struct<start:int,end:int,class:int,bin:int,token:long>>"
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -101,7 +102,8 @@ def randomness(token: str) -> tuple[str, float] | None:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, types = list(ENCODINGS), (pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])),
-                                     pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("class", pa.int32()), ("bin", pa.int32())])))
+                                     pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("class", pa.int32()), ("bin", pa.int32()),
+                                                          ("token", pa.int64())])))
     for batch in batches:
         base, tested = [], []
         for value in batch.column(1):
@@ -115,7 +117,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 length_class = min((b - a).bit_length(), 9)
                 tested[-1].append({"start": a, "end": b, "class": names.index(found[0]) * 10 + length_class,
-                                   "bin": min(int(found[1] * _BINS), _BINS - 1)})
+                                   "bin": min(int(found[1] * _BINS), _BINS - 1),
+                                   "token": xxhash.xxh3_64_intdigest(m[0]) - 2 ** 63})
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, types[0]), pa.array(tested, types[1])],
                                          ["id", "base", "tested"])
 
@@ -140,11 +143,13 @@ def lowest_bin(counts: np.ndarray, false_share: float) -> int:
 def _thresholds(found: DataFrame, false_share: float) -> dict[int, int]:
     """For each class of encoding and length, the lowest bin of p-values that is accepted.
 
-    The histogram covers all documents; its size is bounded by the classes and bins. Each class is
-    judged alone: what else the documents hold does not decide whether a rare key is found.
+    The histogram counts each distinct token of all documents once, so that copies have no weight;
+    its size is bounded by the classes and bins. Each class is judged alone: what else the
+    documents hold does not decide whether a rare key is found.
     """
     counts: dict[int, np.ndarray] = {}
-    for r in found.select(F.explode("tested").alias("t")).groupBy("t.class", "t.bin").count().collect():
+    tokens = found.select(F.explode("tested").alias("t")).select("t.class", "t.bin", "t.token").distinct()
+    for r in tokens.groupBy("class", "bin").count().collect():
         counts.setdefault(r["class"], np.zeros(_BINS, np.int64))[r["bin"]] = r["count"]
     return {k: lowest_bin(c, false_share) for k, c in counts.items()}
 
