@@ -7,8 +7,9 @@ the probability of the texts' similarity. Texts that share a band of coordinates
 first by sketch, then by their full sets of shingles.
 
 Groups of copies of any size are handled without listing their pairs: each comparison task
-returns the links that connect its texts and no more. Large groups are cut into blocks, and each
-pair of blocks is a task.
+returns the links that connect its texts and no more. Large groups are cut into blocks that share
+a few texts, the hubs. Texts that are linked to the same hub are connected already, so only those
+that are not meet the other blocks, and a group of near copies costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ BINS = BANDS * ROWS
 #: How far below the limit a sketch's estimate may lie (4.7 standard deviations at 0.8).
 MARGIN = 0.15
 _BLOCK, _BLOCK_SHINGLES = 1_000, 400_000
+#: Texts of a large group that all its blocks hold.
+HUBS = 3
+#: Rows that a slice of tasks gets, on average, when blocks meet.
+_SLICE_SKETCHES, _SLICE_TEXTS = 50_000, 2_000
+
+#: Links have no ``whole``; other rows name a text of a large group and the hub it is linked to.
+LINKS = "a long, b long, whole long"
 
 FEATURES = "id long, n_shingles long, content binary, sketch binary, bands array<long>"
 
@@ -99,14 +107,79 @@ def _features(width: int):
     return run
 
 
-def _in_blocks(members: DataFrame, group: str, blocks, slices: int) -> DataFrame:
-    """Deal the members of each group into ``blocks`` and repeat each for every pair of blocks
-    that it belongs to. ``task`` names the pair; ``slice`` gathers many small tasks."""
+def _hub_keys() -> list:
+    return [F.xxhash64("id", F.lit(i)) for i in range(HUBS)]
+
+
+def _hubs():
+    """An aggregate that marks the hubs of a group: its smallest hashes of ids."""
+    return F.array(*[F.min(k) for k in _hub_keys()]).alias("hubs")
+
+
+def _in_blocks(members: DataFrame, slices: int) -> DataFrame:
+    """Deal the members of each ``whole`` into ``blocks``, and its hubs into all of them.
+
+    ``task`` names the block; ``slice`` gathers many small tasks.
+    """
+    several = F.col("blocks") > 1
+    hub = several & F.exists(F.arrays_zip(F.array(*_hub_keys()).alias("x"), F.col("hubs").alias("y")),
+                             lambda p: p["x"] == p["y"])
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    return (members.withColumn("blocks", blocks.cast("long")).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-            .withColumn("slice", F.pmod("task", F.lit(slices))).drop("blocks", "own", "other", group))
+    return (members.withColumn("hub", hub)
+            .withColumn("block", F.explode(F.when(F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+                                           .otherwise(F.array(own))))
+            .withColumn("task", F.xxhash64("whole", "block")).withColumn("slice", F.pmod("task", F.lit(slices)))
+            .withColumn("whole", F.when(several, F.col("whole"))).withColumn("settled", F.lit(False))
+            .drop("blocks", "hubs", "block"))
+
+
+def _between_blocks(members: DataFrame, groups: DataFrame, found: DataFrame, slice_rows: int) -> DataFrame | None:
+    """Deal the texts that are not linked to the main hub of their ``whole`` so that they meet all
+    others of it; None if there are none. Texts linked to that hub are ``settled``: they need
+    not meet each other."""
+    side = found.filter("whole is not null").groupBy("whole", F.col("a").alias("id")).agg(F.min("b").alias("near"))
+    main = (side.filter("near is not null").groupBy("whole", "near").count()
+            .groupBy("whole").agg(F.max_by("near", "count").alias("main")))
+    side = side.join(main, "whole").withColumn("settled", F.coalesce(F.col("near") == F.col("main"), F.lit(False)))
+    side = stored(side.select("whole", "id", "settled"), "near-sides")
+    share = lambda n: F.ceil(F.col("blocks") * F.col(n) / (F.col("loose") + F.col("rest"))).cast("long")
+    sizes = (groups.select("whole", "blocks")
+             .join(side.groupBy("whole").agg(F.count_if(~F.col("settled")).alias("loose"),
+                                             F.count_if("settled").alias("rest")).filter("loose > 0"), "whole")
+             .select("whole", "loose", "rest", share("loose").alias("l"), share("rest").alias("m")))
+    sizes = stored(sizes, "near-sizes")
+    dealt = sizes.agg(F.sum(F.expr("loose * (l + m) + rest * l"))).first()[0]
+    if not dealt:
+        return None
+    # Blocks 0 to l - 1 hold the loose texts and meet all blocks; the m others meet only those.
+    own = F.when(F.col("settled"), F.col("l") + F.pmod(F.xxhash64("id"), F.col("m"))).otherwise(F.pmod(F.xxhash64("id"), F.col("l")))
+    last = F.when(F.col("settled"), F.col("l")).otherwise(F.col("l") + F.col("m")) - 1
+    return (members.drop("blocks", "hubs").join(side, ["whole", "id"]).join(sizes.select("whole", "l", "m"), "whole")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("task", F.xxhash64("whole", F.least("own", "other"), F.greatest("own", "other")))
+            .withColumn("slice", F.pmod("task", F.lit(int(dealt // slice_rows) + 1)))
+            .withColumn("whole", F.lit(None).cast("long")).withColumn("hub", F.lit(False))
+            .drop("l", "m", "own", "other"))
+
+
+def _linked(members: DataFrame, groups: DataFrame, compare, slices: int, slice_rows: int) -> DataFrame:
+    """Links that connect all similar members of each ``whole``. ``groups`` has its ``blocks`` and
+    ``hubs``; ``members`` has them too, with the id and what ``compare`` reads."""
+    run = lambda dealt: dealt.groupBy("slice").applyInArrow(compare, LINKS)
+    found = stored(run(_in_blocks(members, slices)), "near-links")
+    links = found.filter("whole is null").select("a", "b")
+    if found.filter("whole is not null").isEmpty():
+        return links
+    rest = _between_blocks(members, groups, found, slice_rows)
+    return links if rest is None else links.union(run(rest).select("a", "b"))
+
+
+def _labels(task: np.ndarray, table: pa.Table) -> np.ndarray:
+    """A component for each row; the settled rows of a task share one."""
+    labels, settled = np.arange(len(task)), np.flatnonzero(table.column("settled").to_numpy())
+    _, first, where = np.unique(task[settled], return_index=True, return_inverse=True)
+    labels[settled] = settled[first][where]
+    return labels
 
 
 def _connect(labels: np.ndarray, run: slice, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -120,9 +193,19 @@ def _connect(labels: np.ndarray, run: slice, a: np.ndarray, b: np.ndarray) -> li
     return used
 
 
-def _links(ids: np.ndarray, used: list[tuple[int, int]]) -> pa.Table:
-    at = np.array(used, np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[at[:, 0]], "b": ids[at[:, 1]]})
+def _links(table: pa.Table, labels: np.ndarray, used: list[tuple[int, int]]) -> pa.Table:
+    """The links, and for each text of a large group the smallest hub in its component."""
+    ids, at = table.column("id").to_numpy(), np.array(used, np.int64).reshape(-1, 2)
+    none = np.iinfo(np.int64).max
+    hubs, nearest = np.flatnonzero(table.column("hub").to_numpy()), np.full(len(ids), none)
+    np.minimum.at(nearest, labels[hubs], ids[hubs])
+    member = np.flatnonzero(table.column("whole").is_valid().to_numpy())
+    near = nearest[labels[member]]
+    return pa.table({
+        "a": np.concatenate([ids[at[:, 0]], ids[member]]),
+        "b": pa.array(np.concatenate([ids[at[:, 1]], near]), mask=np.concatenate([np.zeros(len(at), bool), near == none])),
+        "whole": pa.concat_arrays([pa.nulls(len(at), pa.int64()),
+                                   table.column("whole").combine_chunks().cast(pa.int64()).take(pa.array(member))])})
 
 
 def _compare_sketches(least: float):
@@ -132,7 +215,7 @@ def _compare_sketches(least: float):
         ids, task = table.column("id").to_numpy(), table.column("task").to_numpy()
         rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
         first, last = (np.searchsorted(task, task, side=s) for s in ("left", "right"))
-        labels, used, left = np.arange(len(ids)), [], np.arange(len(ids))
+        labels, used, left = _labels(task, table), [], np.arange(len(ids))
         for step in range(1, len(ids)):
             left = left[left + step < last[left]]
             if not len(left):
@@ -142,7 +225,7 @@ def _compare_sketches(least: float):
                 near = part[(rows[part] == rows[part + step]).mean(axis=1) >= least]
                 for i in near:
                     used += _connect(labels, slice(first[i], last[i]), np.array([i]), np.array([i + step]))
-        return _links(ids, used)
+        return _links(table, labels, used)
     return run
 
 
@@ -150,9 +233,9 @@ def _compare_sets(width: int, percent: int):
     """Links between the texts of each cluster whose shingle sets are similar enough."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("task", "ascending"), ("id", "ascending")])
-        ids, task = table.column("id").to_numpy(), table.column("task").to_numpy()
+        task = table.column("task").to_numpy()
         sets = [s for run_ in shingle_sets(table.column("text"), width) for s in run_]
-        labels, used = np.arange(len(ids)), []
+        labels, used = _labels(task, table), []
         edges = np.append(np.flatnonzero(np.diff(task, prepend=task[0] - 1 if len(task) else 0)), len(task))
         for lo, hi in zip(edges, edges[1:]):
             own = sets[lo:hi]
@@ -173,7 +256,7 @@ def _compare_sets(width: int, percent: int):
                     common = np.array([mark[number[start[j]:start[j + 1]]].sum() for j in others])
                 same = others[100 * common >= percent * (sizes[others] + sizes[i] - common)]
                 used += _connect(labels, slice(lo, hi), np.full(len(same), lo + i), lo + same)
-        return _links(ids, used)
+        return _links(table, labels, used)
     return run
 
 
@@ -193,21 +276,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = features.filter("n_shingles > 0").groupBy("content").agg(F.min("id").alias("first"))
     firsts = features.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
-    buckets = firsts.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("id").alias("n")).filter("n > 1")
-    members = buckets.join(shared, "bucket").join(firsts.select("id", "sketch"), "id")
-    likely = (_in_blocks(members, "bucket", F.ceil(F.col("n") / _BLOCK), slices)
-              .select("slice", "task", "id", "sketch").groupBy("slice")
-              .applyInArrow(_compare_sketches(percent / 100 - MARGIN), "a long, b long"))
-    clusters = stored(connected_components(likely), "near-clusters")
+    buckets = firsts.select("id", F.explode("bands").alias("whole"))
+    shared = (buckets.groupBy("whole").agg(F.count("id").alias("n"), _hubs()).filter("n > 1")
+              .select("whole", F.ceil(F.col("n") / _BLOCK).cast("long").alias("blocks"), "hubs"))
+    shared = stored(shared, "near-buckets")
+    members = buckets.join(shared, "whole").join(firsts.select("id", "sketch"), "id")
+    likely = _linked(members, shared, _compare_sketches(percent / 100 - MARGIN), slices, _SLICE_SKETCHES)
+    clusters = stored(connected_components(likely).toDF("id", "whole"), "near-clusters")
 
     sized = clusters.join(features.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-    weight = (sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("id") / _BLOCK), F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES)).alias("n_blocks")))
-    texts = docs.join(clusters.join(weight, "component"), "id")
-    links = (_in_blocks(texts, "component", F.col("n_blocks"), slices)
-             .select("slice", "task", "id", "text").groupBy("slice")
-             .applyInArrow(_compare_sets(shingle_words, percent), "a long, b long"))
+    weight = sized.groupBy("whole").agg(F.greatest(
+        F.ceil(F.count("id") / _BLOCK), F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("long").alias("blocks"), _hubs())
+    weight = stored(weight, "near-weights")
+    texts = docs.join(clusters.join(weight, "whole"), "id")
+    links = _linked(texts, weight, _compare_sets(shingle_words, percent), slices, _SLICE_TEXTS)
     components = connected_components(links).toDF("first", "component")
 
     named = classes.join(components, "first", "left").select(
