@@ -104,6 +104,8 @@ class ForestSettings:
     final_trees: int = 500
     max_depth: int = 12
     tuning_sample: int = 30_000
+    # Tasks that a fit on the tuning sample is spread over.
+    fit_tasks: int = 8
     mtry_start: int = 1
     mtry_step: float = 1.5
     min_improvement: float = 1e-5

@@ -2,23 +2,26 @@
 
 Steps, all on the training seasons' group rows:
 
-1. Decide the inputs: drop features that are almost always zero and, from each pair of
+1. Keep the groups that have every input. Training warns when many are lost and stops when so
+   few are left that a season must have failed to merge.
+2. Decide the inputs: drop features that are almost always zero and, from each pair of
    features correlated above the cutoff, the one more correlated with the rest. Both decisions
    come from one aggregation row each (schema-sized), so only column names reach the driver.
-2. Fit the scaling statistics and scale (forests are invariant to it; it keeps the saved
+3. Fit the scaling statistics and scale (forests are invariant to it; it keeps the saved
    inputs comparable across seasons for reports and imputation).
-3. Hold out exactly 25% of groups, the lowest under a seeded key hash, draw the seeded tuning sample from the training side, tune node
+4. Hold out exactly 25% of groups, the lowest under a seeded key hash, draw the seeded tuning sample from the training side, tune node
    size and features per split, fit the pilots on the sample and the final forests on the
    training side.
-4. Choose each model's cutoff on the holdout with the cost ratio set by the training default
-   rate; stop when the full model's holdout AUC is not above the floor.
-5. Save both pipelines with their inputs, cutoffs, scaling statistics and trained districts,
+5. Choose each model's cutoff on the holdout with the cost ratio set by the training default
+   rate. With the gate on, nothing is saved unless the full model's holdout AUC is above the floor.
+6. Save both pipelines with their inputs, cutoffs, scaling statistics and trained districts,
    plus the importance, curve and confusion report tables.
 """
 
 from __future__ import annotations
 
 import json
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -33,9 +36,9 @@ from grouprisk.operators import curves, stats
 from grouprisk.operators.schema import numeric_columns
 from grouprisk.plans.common import GROUP_KEY, shared_dir
 from grouprisk.plans.features import GROUP_FEATURE_COLUMNS
-from grouprisk.plans.statistics import (apply_scaler, prune_correlated, sample_keys,
-                                        scaler_stats, exact_split_sides, training_groups,
-                                        training_rows)
+from grouprisk.plans.statistics import (apply_scaler, complete, exact_split_sides,
+                                        prune_correlated, sample_keys, scaler_stats,
+                                        stacked_training_groups, training_groups)
 
 MODELS = ("full", "cold_start")
 
@@ -44,6 +47,10 @@ class ModelGateFailed(RuntimeError):
     """The full model's holdout AUC is not above the acceptance floor."""
 
 
+class TooFewCompleteGroups(RuntimeError):
+    """So many groups lack an input that the training table can't be trusted."""
+
+
 @dataclass
 class TrainedModel:
     name: str
@@ -87,6 +94,35 @@ def pruned_inputs(rows: DataFrame, inputs: list[str], config: RiskConfig
                                                      "correlated": correlated}
 
 
+def training_inputs(rows: DataFrame) -> DataFrame:
+    """Complete group rows with their model inputs as numbers. Infinite ones become 0."""
+    inputs = model_inputs(GROUP_FEATURE_COLUMNS)
+    return forest.prepare_inputs(rows, inputs).fillna(0.0, subset=[c for c in inputs if c not in CATEGORICAL])
+
+
+def complete_training_groups(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """The rows that models are trained on, persisted.
+
+    Warns if less than ``complete_warn_share`` of the training seasons' groups have every input.
+    Stops if fewer do than the latest training season's complete groups and all those of the
+    season before. The counts are taken in the pass that builds the rows.
+    """
+    staged, latest = stacked_training_groups(groups, config), config.calendar.training_seasons[-1]
+    staged = staged.withColumn("_whole", complete(staged, GROUP_FEATURE_COLUMNS)).persist()
+    whole, season = F.col("_whole"), F.col("season")
+    n = staged.agg(F.count(F.lit(1)).alias("groups"), F.count_if(whole).alias("complete"),
+                   F.count_if(whole & (season == latest)).alias("latest"),
+                   F.count_if(season == latest - 1).alias("before")).first()
+    rows = training_inputs(staged.filter(whole).select(*GROUP_FEATURE_COLUMNS)).persist()
+    rows.count()
+    staged.unpersist()
+    if n["complete"] < n["latest"] + n["before"]:
+        raise TooFewCompleteGroups(f"{n['complete']} of {n['groups']} training groups have every input")
+    if n["complete"] < config.complete_warn_share * n["groups"]:
+        warnings.warn(f"only {n['complete']} of {n['groups']} training groups have every input", stacklevel=2)
+    return rows
+
+
 def _split(rows: DataFrame, config: RiskConfig) -> tuple[DataFrame, DataFrame]:
     sided = exact_split_sides(rows, config.holdout_share, config.split_seed)
     return (sided.filter(F.col("side") == "train").drop("side"),
@@ -105,13 +141,22 @@ def pick_cutoff(points: DataFrame, base_rate: float, config: RiskConfig) -> floa
     return None if row is None else row["cutoff"]
 
 
-def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DEFAULT,
-                 gate: bool = True) -> TrainingRun:
+def passed(model: TrainedModel, config: RiskConfig = DEFAULT) -> bool:
+    """Whether a model's holdout AUC is above the acceptance floor."""
+    return model.auc is not None and model.auc > config.auc_floor
+
+
+def require_auc(run: TrainingRun, config: RiskConfig = DEFAULT) -> None:
+    """The acceptance gate: stop unless the full model passed."""
+    if not passed(run.models["full"], config):
+        raise ModelGateFailed(f"full model holdout AUC {run.models['full'].auc} is not above {config.auc_floor}")
+
+
+def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DEFAULT) -> TrainingRun:
     """Train both forests on the training seasons of a group feature table."""
     fs = config.forest
-    rows = training_rows(groups, config)
     base_inputs = model_inputs(GROUP_FEATURE_COLUMNS)
-    prepared = forest.prepare_inputs(rows, base_inputs).persist()
+    prepared = complete_training_groups(groups, config)
     inputs_full, dropped = pruned_inputs(prepared, base_inputs, config)
     scaler = scaler_stats(prepared)
     scaled = apply_scaler(prepared, scaler)
@@ -121,7 +166,8 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
     districts = training_groups(groups, config).select("district").distinct()
     n_districts = districts.count()
     n_train, n_holdout = train.count(), holdout.count()
-    sample = sample_keys(train, fs.tuning_sample, config.sample_seed).persist()
+    # Dealt by key, so that every fit uses several tasks and sees the same rows in each.
+    sample = sample_keys(train, fs.tuning_sample, config.sample_seed).repartition(fs.fit_tasks, *GROUP_KEY).persist()
     base_rate = float(train.agg(F.avg(forest.LABEL)).first()[0] or 0.0)
 
     cold_omit = set(model_inputs(GROUP_FEATURE_COLUMNS)) - set(
@@ -153,10 +199,8 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
     cold = trained["cold_start"]
     if cold.cutoff is None or cold.cutoff == float("inf"):
         cold.cutoff = full_cut
-    if gate and not (trained["full"].auc is not None and trained["full"].auc > config.auc_floor):
-        raise ModelGateFailed(f"full model holdout AUC {trained['full'].auc} is not above "
-                              f"{config.auc_floor}")
     prepared.unpersist()
+    sample.unpersist()
     shared_dir(spark)  # makes sure the checkpoint folder is set
     full = trained["full"]
     ranking = explain.permutation_importance(full.pipeline, holdout, full.inputs, repeats=3,
@@ -165,12 +209,12 @@ def train_models(spark: SparkSession, groups: DataFrame, config: RiskConfig = DE
                        {"n_train": n_train, "n_holdout": n_holdout}, trials)
 
 
-def summary_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
+def summary_frame(spark: SparkSession, run: TrainingRun, config: RiskConfig = DEFAULT) -> DataFrame:
     rows = [(m.name, run.counts["n_train"], run.counts["n_holdout"], len(m.inputs),
-             m.auc, m.base_rate, m.cutoff) for m in run.models.values()]
+             m.auc, m.base_rate, m.cutoff, passed(m, config)) for m in run.models.values()]
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_holdout bigint, n_features int, auc double, "
-              "base_rate double, cutoff double")
+              "base_rate double, cutoff double, passed boolean")
 
 
 def confusion_report(run: TrainingRun) -> DataFrame:
@@ -208,7 +252,7 @@ def gini_importance(spark: SparkSession, run: TrainingRun) -> DataFrame:
 # file system works.
 
 
-def save_bundle(spark: SparkSession, run: TrainingRun, path: str) -> None:
+def save_bundle(spark: SparkSession, run: TrainingRun, path: str, config: RiskConfig = DEFAULT) -> None:
     path = path.rstrip("/")
     meta = []
     for m in run.models.values():
@@ -221,7 +265,7 @@ def save_bundle(spark: SparkSession, run: TrainingRun, path: str) -> None:
     run.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
     run.districts.write.mode("overwrite").parquet(f"{path}/districts")
     run.ranking.write.mode("overwrite").parquet(f"{path}/ranking")
-    summary_frame(spark, run).write.mode("overwrite").parquet(f"{path}/summary")
+    summary_frame(spark, run, config).write.mode("overwrite").parquet(f"{path}/summary")
     gini_importance(spark, run).write.mode("overwrite").parquet(f"{path}/importance")
     curve_report(run).write.mode("overwrite").parquet(f"{path}/curves")
     confusion_report(run).write.mode("overwrite").parquet(f"{path}/confusion")
@@ -252,7 +296,3 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def bundle_of(run: TrainingRun) -> Bundle:
     return Bundle(run.models, run.scaler, run.districts, run.ranking)
-
-
-__all__ = ["train_models", "save_bundle", "load_bundle", "Bundle", "TrainingRun",
-           "ModelGateFailed", "GROUP_KEY"]

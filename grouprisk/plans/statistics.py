@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 
 from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import is_finite, null_divide
-from grouprisk.models.features import model_inputs
 from grouprisk.operators import stats
 from grouprisk.operators.running import quantile_buckets, running_sum
-from grouprisk.plans.common import GROUP_KEY, load
+from grouprisk.plans.common import GROUP_KEY, load, shared_dir
 from grouprisk.plans.features import (CLIENT_CTES, GROUP_CTES, GROUP_FEATURE_COLUMNS,
                                       client_table, group_table)
 from grouprisk.plans.profiling import product_features
@@ -275,14 +274,19 @@ def training_groups(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFram
     return groups.filter(F.col("season").isin(*config.calendar.training_seasons))
 
 
-def training_matrix_table(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+def stacked_training_groups(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
     """Training seasons stacked, missing cutoff % rebuilt from payment count x mean amount,
-    negative cutoff % floored at 0, then only complete rows."""
+    negative cutoff % floored at 0."""
     rebuilt = null_divide(F.col("n_payments") * F.col("mean_amount") * 100.0,
                           F.col("total_credit"))
     filled = F.coalesce(F.col("cutoff_pct"), rebuilt)
-    staged = training_groups(groups, config).withColumn(
+    return training_groups(groups, config).withColumn(
         "cutoff_pct", F.when(filled < 0, F.lit(0.0)).otherwise(filled))
+
+
+def training_matrix_table(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """The stacked training groups that have every feature: the rows models are trained on."""
+    staged = stacked_training_groups(groups, config)
     return staged.filter(complete(staged, GROUP_FEATURE_COLUMNS)).select(*GROUP_FEATURE_COLUMNS)
 
 
@@ -292,12 +296,6 @@ def training_matrix(spark: SparkSession, source_dir: str,
     return training_matrix_table(groups_frame(spark, source_dir, config), config)
 
 
-def training_rows(groups: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Training-season groups whose model inputs are all finite: the rows models fit on."""
-    rows = training_groups(groups, config)
-    return rows.filter(all_finite(model_inputs(GROUP_FEATURE_COLUMNS), rows))
-
-
 def holdout_bucket(seed: int) -> Column:
     """A number in [0, 10000) from the group key and a seed alone (md5, so it is the same in
     every engine, run and partitioning)."""
@@ -334,15 +332,37 @@ def holdout_split(spark: SparkSession, source_dir: str,
     return split_sides(tm, config.holdout_share, config.split_seed).select(*GROUP_KEY, "side")
 
 
+#: Bits of a row's hash, how many of them each count of ranges tells apart, and the number of
+#: rows that are few enough to be ordered.
+_HASH_BITS, _LEVEL_BITS, _ORDERED_ROWS = 60, 12, 1_000
+
+
 def sample_keys(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) distinct rows, chosen by key hash and seed alone.
 
-    Sorting by a uniform hash and keeping the first n is a uniform sample without replacement;
-    Spark plans it as a per-partition top-n merged once, so no task sees more than n rows per
-    input partition plus n.
+    The sample is the n rows with the lowest hashes, found without sorting: counts per range of
+    hashes show in which range the n-th one lies, and that range is divided again until it holds
+    few rows. Only those are ordered. ``df`` is read several times and should be a stored table.
     """
-    order = F.xxhash64(F.col("season"), "district", "site", "group_name", F.lit(seed))
-    return df.orderBy(order, *GROUP_KEY).limit(n)
+    place = F.shiftrightunsigned(F.xxhash64(*GROUP_KEY, F.lit(seed)), 64 - _HASH_BITS)
+    lower, left, bits = 0, n, _HASH_BITS
+    while True:
+        width = bits - _LEVEL_BITS
+        inside = df.filter((place >= lower) & (place < lower + (1 << bits)))
+        counts = inside.groupBy(F.shiftright(place - F.lit(lower), width).alias("part")).count()
+        boundary = None
+        for part, rows in sorted(map(tuple, counts.collect())):
+            if rows > left:
+                boundary, held = part, rows
+                break
+            left -= rows
+        if boundary is None:
+            return df.filter(place < lower + (1 << bits))
+        lower, bits = lower + (boundary << width), width
+        if held <= _ORDERED_ROWS or not bits:
+            break
+    last = df.filter((place >= lower) & (place < lower + (1 << bits))).orderBy(place, *GROUP_KEY)
+    return df.filter(place < lower).union(last.limit(left))
 
 
 def tuning_sample(spark: SparkSession, source_dir: str, config: RiskConfig = DEFAULT
@@ -351,7 +371,8 @@ def tuning_sample(spark: SparkSession, source_dir: str, config: RiskConfig = DEF
     tm = training_matrix(spark, source_dir, config)
     train = split_sides(tm, config.holdout_share, config.split_seed) \
         .filter(F.col("side") == "train").select(*GROUP_KEY)
-    return sample_keys(train, config.forest.tuning_sample, config.sample_seed)
+    shared_dir(spark)  # makes sure the checkpoint folder is set
+    return sample_keys(train.checkpoint(), config.forest.tuning_sample, config.sample_seed)
 
 
 def route_groups(current: DataFrame, trained_districts: DataFrame) -> DataFrame:
@@ -425,7 +446,7 @@ def scaled_cycle_ratio(df: DataFrame, cycle_a: str, cycle_b: str, stats_rows: Da
 def feature_scaler_stats(spark: SparkSession, source_dir: str,
                          config: RiskConfig = DEFAULT) -> DataFrame:
     """Scaling statistics fitted on the training rows and reused at scoring."""
-    return scaler_stats(training_rows(groups_frame(spark, source_dir, config), config))
+    return scaler_stats(training_matrix(spark, source_dir, config))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -706,18 +727,12 @@ SELECT season, district, site, group_name,
 FROM gf WHERE season = 2017
 """
 
-_FINITE_INPUTS = " AND ".join(
-    [f"{c} IS NOT NULL AND isfinite({c})" for c in _DOUBLE_GF if c != "final_pct"]
-    + ["district IS NOT NULL", "size IS NOT NULL", "best_date IS NOT NULL",
-       "worst_date IS NOT NULL"])
-
-FEATURE_SCALER_STATS_SQL = "WITH " + GROUP_CTES + f""",
-tr AS (SELECT * FROM gf WHERE season BETWEEN 2014 AND 2016 AND {_FINITE_INPUTS})
+FEATURE_SCALER_STATS_SQL = "WITH " + _TRAINING_MATRIX_CTE + """
 SELECT 'mean_amount' AS feature, avg(mean_amount) AS mean,
-       nullif(stddev_samp(mean_amount), 0) AS sd FROM tr
-UNION ALL SELECT 'sd_amount', avg(sd_amount), nullif(stddev_samp(sd_amount), 0) FROM tr
-UNION ALL SELECT 'total_credit', avg(total_credit), nullif(stddev_samp(total_credit), 0) FROM tr
-UNION ALL SELECT 'paid', avg(paid), NULL FROM tr
+       nullif(stddev_samp(mean_amount), 0) AS sd FROM tm
+UNION ALL SELECT 'sd_amount', avg(sd_amount), nullif(stddev_samp(sd_amount), 0) FROM tm
+UNION ALL SELECT 'total_credit', avg(total_credit), nullif(stddev_samp(total_credit), 0) FROM tm
+UNION ALL SELECT 'paid', avg(paid), NULL FROM tm
 """
 
 _FINITE_NUMERIC = " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in _NUMERIC_GF)
