@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,16 +107,55 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 continue
             name = f"r__{i}__{j}"
             idx[(a, b)] = idx[(b, a)] = name
-            aggs.append(F.corr(a, b).alias(name))
+            aggs.append(F.covar_samp(a, b).alias(name))
     wide = df.agg(*aggs)
     rows = []
     for a in cols:
         for b in cols:
-            ok = (F.col(f"v__{a}") > 0) & (F.col(f"v__{b}") > 0)
+            spread = F.sqrt(F.col(f"v__{a}")) * F.sqrt(F.col(f"v__{b}"))
             rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 F.when(ok, F.col(idx[(a, b)])).alias("r")))
+                                 F.when(spread > 0, F.col(idx[(a, b)]) / spread).alias("r")))
     return wide.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
 
 
+def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, r2, vif): how much of each column's variance a linear fit on all others explains.
+
+    Everything follows from the correlation of each pair, one row of aggregates; the fits are made
+    on that matrix, whose size is set by the schema. ``r2`` is rounded to 9 places; ``vif`` is
+    1 / (1 - r2), infinite where that rounds to 1. Both are null for a constant column.
+    """
+    pairs = {(r.a, r.b): r.r for r in pairwise_correlation(df, columns).collect()}
+    varying = [c for c in columns if pairs[c, c] is not None]
+    matrix = np.array([[pairs[a, b] for b in varying] for a in varying], float)
+    rows = {c: (None, None) for c in columns}
+    for i, c in enumerate(varying):
+        others = np.delete(np.arange(len(varying)), i)
+        # Columns that others determine leave directions without variance, which don't count.
+        fit = np.linalg.pinv(matrix[np.ix_(others, others)], rcond=1e-11, hermitian=True) @ matrix[others, i]
+        r2 = float(min(max(fit @ matrix[others, i], 0.0), 1.0))
+        rows[c] = (round(r2, 9), math.inf if round(r2, 9) == 1 else 1 / (1 - r2))
+    return df.sparkSession.createDataFrame([(c, *v) for c, v in rows.items()], "feature string, r2 double, vif double")
+
+
+def placements(df: DataFrame, by: Sequence[str], score: str, label: str, out: str) -> DataFrame:
+    """Add to each row the share of the other class that it is ranked rightly against: of label 0
+    scoring lower for label 1, of label 1 scoring higher for label 0; ties count half.
+
+    The mean over either class is the area under the ROC curve, and the spread gives its
+    variance. Null where the other class is empty.
+    """
+    parts = list(by)
+    one, zero = F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
+    per_score = df.groupBy(*parts, score).agg(one.alias("_p"), zero.alias("_n"))
+    ranked = running_sum(quantile_buckets(per_score, score, parts), score,
+                         {"_p_upto": F.col("_p"), "_n_upto": F.col("_n")}, partition_by=parts)
+    totals = df.groupBy(*parts).agg(one.alias("_ones"), zero.alias("_zeros"))
+    joined = df.join(ranked, [*parts, score]).join(F.broadcast(totals), parts)
+    share = (F.when(F.col(label) == 1, (F.col("_n_upto") - F.col("_n") / 2) / F.nullif("_zeros", F.lit(0)))
+             .otherwise((F.col("_ones") - F.col("_p_upto") + F.col("_p") / 2) / F.nullif("_ones", F.lit(0))))
+    return joined.withColumn(out, share).drop("_p", "_n", "_p_upto", "_n_upto", "_ones", "_zeros")
+
+
 def null_or_nan(c: Column) -> Column:
     return c.isNull() | F.isnan(c)

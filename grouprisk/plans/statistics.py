@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import is_finite, null_divide
+from grouprisk.models.features import CATEGORICAL, model_inputs
 from grouprisk.operators import stats
 from grouprisk.operators.running import quantile_buckets, running_sum
 from grouprisk.plans.common import GROUP_KEY, load, shared_dir
@@ -497,6 +498,17 @@ def correlated_feature_pruning(spark: SparkSession, source_dir: str,
                             config.correlation_cutoff)
 
 
+def collinear_features(spark: SparkSession, source_dir: str, config: RiskConfig = DEFAULT) -> DataFrame:
+    """How far the other features determine each one: variance explained and variance inflation.
+
+    Correlations of pairs miss a feature that only several others together make redundant.
+    """
+    dates = ("best_date", "worst_date")
+    features = [c for c in model_inputs(GROUP_FEATURE_COLUMNS) if c not in CATEGORICAL]
+    rows = training_matrix(spark, source_dir, config).withColumns({c: F.unix_date(c).cast("double") for c in dates})
+    return stats.variance_inflation(rows.filter(all_finite(features, rows)), features)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables roster and ledger) for the jobs above.
 

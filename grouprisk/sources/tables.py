@@ -103,22 +103,3 @@ def read_risk_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     df = spark.read.parquet(table_path(source_dir, "risk_lists"))
     _check_declared(df, RISK_LIST_SCHEMA, "risk_lists")
     return df.select(*RISK_LIST_SCHEMA.fieldNames())
-
-
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None
-                   ) -> DataFrame:
-    """A CSV export with a header row: white space trimmed, ``NA`` as null, ``Inf`` parsed.
-
-    Types come from ``schema`` when given; otherwise they are inferred (one extra pass).
-    """
-    reader = (spark.read.option("header", True)
-              .option("nullValue", "NA")
-              .option("positiveInf", "Inf")
-              .option("negativeInf", "-Inf")
-              .option("ignoreLeadingWhiteSpace", True)
-              .option("ignoreTrailingWhiteSpace", True))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)

@@ -110,3 +110,15 @@ def test_drop_columns_ignores_absent(spark):
 
     df = spark.createDataFrame([(1, "x", 2.0)], "client_id bigint, district string, paid double")
     assert drop_columns(df).columns == ["district", "paid"]
+
+
+def test_sample_is_exact_in_every_partitioning(spark, monkeypatch):
+    rows = spark.range(30_000).select(F.lit(2016).alias("season"), F.lit("d").alias("district"),
+                                      F.lit("s").alias("site"), F.col("id").cast("string").alias("group_name"))
+    want = None
+    for parts, few in ((1, 1_000), (7, 0), (7, 50_000)):
+        monkeypatch.setattr(st, "_ORDERED_ROWS", few)
+        got = sorted(r.group_name for r in st.sample_keys(rows.repartition(parts), 10_007, 3).collect())
+        assert len(set(got)) == len(got) == 10_007 and got == (want or got)
+        want = got
+    assert st.sample_keys(rows, 40_000, 3).count() == 30_000 and st.sample_keys(rows, 0, 3).count() == 0
