@@ -288,7 +288,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weight = sized.groupBy("whole").agg(F.greatest(
         F.ceil(F.count("id") / _BLOCK), F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("long").alias("blocks"), _hubs())
     weight = stored(weight, "near-weights")
-    texts = docs.join(clusters.join(weight, "whole"), "id")
+    # Both passes over the clusters read these texts, so all others are dealt out only once.
+    texts = stored(docs.join(clusters.join(weight, "whole"), "id"), "near-texts")
     links = _linked(texts, weight, _compare_sets(shingle_words, percent), slices, _SLICE_TEXTS)
     components = connected_components(links).toDF("first", "component")
 
