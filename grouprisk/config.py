@@ -125,6 +125,8 @@ class RiskConfig:
     # Column profiling.
     sparse_share: float = 0.95
     zero_share: float = 0.95
+    # Share of rows from which on a set of columns counts as missing together.
+    together_share: float = 0.01
     correlation_cutoff: float = 0.9
     complete_warn_share: float = 0.8
     # Training and scoring.

@@ -52,12 +52,3 @@ def group_key(*cols: Column | str) -> Column:
     """Display key of a group: its parts joined by "-", a missing part printed as NA."""
     parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("NA")) for c in cols]
     return F.concat_ws("-", *parts)
-
-
-def split_group_key(key: Column, part: int) -> Column:
-    """Part ``part`` (1-based) of a display key split on "-".
-
-    Lossy when a site or group name contains a hyphen, which is why groups are always joined
-    on their three columns and the key is kept for display only.
-    """
-    return F.split_part(key, F.lit("-"), F.lit(part))

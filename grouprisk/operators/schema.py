@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,12 +74,6 @@ def normalize_names(df: DataFrame, renames: dict[str, str] | None = None) -> Dat
     return df.withColumnsRenamed({k: v for k, v in target.items() if k != v})
 
 
-def select_matching(df: DataFrame, *patterns: str) -> DataFrame:
-    """Columns whose name matches every regex (case ignored)."""
-    return df.select(*[c for c in df.columns
-                       if all(re.search(p, c, re.IGNORECASE) for p in patterns)])
-
-
 def select_existing(df: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """The wanted columns that exist, each once, in the order given."""
     seen = []
@@ -188,14 +182,8 @@ def present_columns(df: DataFrame, by: str, columns: Sequence[str] | None = None
     return prof.filter(F.col("nulls") < F.col("rows")).select(by, "column")
 
 
-def drop_all_null(df: DataFrame) -> DataFrame:
-    """Drop columns with no value (one counting scan decides)."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
-    return df.drop(*[c for c in df.columns if counts[c] == 0])
-
-
 def drop_sparse(df: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Drop columns whose null share is strictly above the threshold."""
+    """Drop columns whose null share is strictly above the threshold, empty ones included."""
     row = df.agg(F.count(F.lit(1)).alias("__n"),
                  *[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
     n = row["__n"] or 0
@@ -262,17 +250,6 @@ def union_aligned(base: DataFrame, *others: DataFrame) -> DataFrame:
     return out
 
 
-def disambiguate_keys(df: DataFrame, key: str, order: Sequence[str], marker: str = "2_"
-                      ) -> DataFrame:
-    """The k-th row sharing ``key`` (in ``order``) gets ``marker`` appended k - 1 times.
-
-    The window is partitioned by the key, so a partition holds only the rows of one key.
-    """
-    w = Window.partitionBy(key).orderBy(*order)
-    k = F.row_number().over(w)
-    return df.withColumn(key, F.concat(F.col(key), F.repeat(F.lit(marker), k - 1)))
-
-
 def names_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A small table built from schema names (metadata, not data rows)."""
     return spark.createDataFrame(list(rows), schema)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grouprisk.config import DEFAULT, RiskConfig
 from grouprisk.functions.numeric import is_finite
 from grouprisk.operators import schema as S
+from grouprisk.operators.missing import missing_together
 from grouprisk.plans.common import load
 from grouprisk.plans.features import client_table, group_table
 from grouprisk.functions.text import checked_season, trim_or_null
@@ -66,6 +67,36 @@ def mostly_zero_columns(spark: SparkSession, source_dir: str,
     return prof.withColumnRenamed("__season", "season")
 
 
+def columns_missing_together(spark: SparkSession, source_dir: str, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Per season, roster columns that are null in the same rows: the trace of a failed merge or
+    of a lost part of an export."""
+    raw, _ = load(spark, source_dir)
+    rows = _with_season(raw.distinct(), config).withColumnRenamed("__season", "season")
+    return missing_together(rows, "season", raw.columns, config.together_share)
+
+
+def stacked_season_rosters(spark: SparkSession, source_dir: str, config: RiskConfig = DEFAULT) -> DataFrame:
+    """All seasons' rosters as one table of numbers with the base season's columns, for models that
+    look beyond the group features.
+
+    Each season is cleaned by its own contents: flags become 1/0, and text, sparse, mostly zero
+    and outcome columns go. Year-specific names lose their year, so that seasons line up; what a
+    season lacks of the base season's columns is null.
+    """
+    raw, _ = load(spark, source_dir)
+    staged = _with_season(S.sanitize_names(raw.distinct()), config).withColumnRenamed("__season", "season")
+    flags = [r.column for r in S.text_value_profile(staged).filter("is_boolean").collect()]
+    cleaned = {}
+    cal, keys = config.calendar, ("season", "client_id", *GROUP_COLUMNS)
+    for season in range(cal.first_season, cal.last_season + 1):
+        own = S.drop_sparse(S.parse_boolean_text(staged.filter(F.col("season") == season), flags), config.sparse_share)
+        own = S.drop_mostly_zero(own, config.zero_share, protect=(*keys, *flags))
+        own = S.drop_columns(S.drop_text_columns(own, keep=GROUP_COLUMNS), [c for c in S.DENIED if c not in keys])
+        cleaned[season] = S.normalize_names(S.select_existing(own, (*keys, *own.columns)))
+    base = cleaned.pop(config.base_season)
+    return S.union_aligned(base, *cleaned.values())
+
+
 def _present_normalized(raw: DataFrame, config: RiskConfig) -> DataFrame:
     present = S.present_columns(_with_season(raw, config), "__season", raw.columns)
     return present.select(F.col("__season").alias("season"), "column",

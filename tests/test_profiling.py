@@ -96,13 +96,42 @@ def test_schema_alignment_and_union(spark):
     assert [tuple(r) for r in rows] == [(1, 2.0), (3, None)]
 
 
-def test_disambiguate_and_drop_text(spark):
-    from grouprisk.operators import schema as S
-
-    # Made-up leader rows sharing one group key.
-    df = spark.createDataFrame([("k", 3, "t"), ("k", 1, "t"), ("k", 2, "t"), ("m", 1, "t")],
-                               "key string, id int, note string")
-    out = {(r["id"], r["key"]) for r in S.disambiguate_keys(df, "key", ["id"]).collect()
-           if r["key"].startswith("k")}
-    assert out == {(1, "k"), (2, "k2_"), (3, "k2_2_")}
-    assert S.drop_text_columns(df, keep=("key",)).columns == ["key", "id"]
+def test_columns_missing_together(spark, sf_dir):
+    """Every set of columns, tried one by one."""
+    import random
+    from itertools import combinations
+
+    from grouprisk.operators.missing import missing_together
+
+    # Made-up rows: a failed merge empties b, c and d together, besides stray nulls.
+    rng, names = random.Random(8), "abcdef"
+    rows = []
+    for i in range(600):
+        lost = rng.random() < 0.1
+        rows.append((2015 + i % 2, *[None if rng.random() < 0.08 or lost and c in "bcd" or c == "f" and i % 2 else "" for c in names]))
+    want = set()
+    for season in (2015, 2016):
+        own = [r[1:] for r in rows if r[0] == season]
+        varying = [j for j in range(6) if any(r[j] is not None for r in own)]
+        share = {j: sum(r[j] is None for r in own) / len(own) for j in varying}
+        for size in range(2, 7):
+            for some in combinations(varying, size):
+                hit = [r for r in own if all(r[j] is None for j in some)]
+                if len(hit) >= 0.01 * len(own) and all(any(r[j] is not None for r in hit) for j in varying if j not in some):
+                    lift = len(hit) / len(own)
+                    for j in some:
+                        lift /= share[j]
+                    want.add((season, ",".join(names[j] for j in some), size, len(hit), round(lift, 9)))
+    df = spark.createDataFrame(rows, "season int, " + ", ".join(f"{c} string" for c in names)).repartition(4)
+    got = missing_together(df, "season", list(reversed(names))).collect()
+    assert {(*r[:4], round(r.lift, 9)) for r in got} == want and len(got) == len(want) > 10
+    assert pr.columns_missing_together(spark, sf_dir).filter("column_set = 'pct_repaid,total_repaid'").count() == 4
+
+
+def test_stacked_rosters_line_up(spark, sf_dir):
+    rows = pr.stacked_season_rosters(spark, sf_dir)
+    assert {r.season for r in rows.select("season").distinct().collect()} == {2014, 2015, 2016, 2017}
+    assert rows.count() == spark.read.parquet(f"{sf_dir}/roster.parquet").distinct().count()
+    kinds = dict(rows.dtypes)
+    assert {c for c, t in kinds.items() if t == "string"} == {"district", "site", "group_name"}
+    assert kinds["new_member"] == "int" and "cycle_credit_20xxa" in kinds and "total_repaid" not in kinds
