@@ -44,8 +44,9 @@ ENCODINGS = {
 FALSE_SHARE = 0.05
 #: Lowest p-value that is accepted where there are too few tokens to tell random ones from others.
 FLOOR = 0.02
-#: With fewer tokens in a class, two standard errors are allowed for instead of one.
-FEW = 50
+#: Standard errors that are allowed for fall from two, for a single token in a class, to one; with
+#: so many tokens they are halfway.
+HALFWAY = 50
 _BINS = 50
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -137,7 +138,7 @@ def lowest_bin(counts: np.ndarray, false_share: float) -> int:
     lower = 0.5 - below / _BINS
     excess = accepted - 2 * accepted[-1] * (lower + 0.5)
     error = np.sqrt(accepted / (lower + 0.5) * lower * (1 + 2 * lower))
-    slack = np.where(below >= FLOOR * _BINS, 2 if accepted[0] < FEW else 1, -1) * error
+    slack = np.where(below >= FLOOR * _BINS, 1 + HALFWAY / (HALFWAY + accepted[0]), -1) * error
     return int(np.argmax(excess <= false_share * accepted + slack))
 
 
