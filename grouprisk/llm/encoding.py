@@ -40,15 +40,15 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 class PieceEncoder:
-    """Encodes texts to unsigned 32-bit ids, without special tokens. Strings of special tokens
-    that occur in a text are ordinary text."""
+    """Encodes texts to unsigned 32-bit ids, adding no special tokens. Where a text spells one out,
+    that is the special token, as in the tokenizer itself, or with ``as_text`` ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = as_text
         # Hash of a piece -> its entry; entry i has the ids from _edge[i] to _edge[i + 1].
         self._known: dict[int, int] = {}
         self._ids, self._edge = np.zeros(0, np.uint32), np.zeros(1, np.int64)
