@@ -7,6 +7,8 @@ division goes through :func:`ieee_divide`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,3 +114,22 @@ def normal_two_sided_p(z: Column) -> Column:
         poly = F.lit(coeff) + t * poly
     erfc = t * F.exp(-x * x + poly)
     return F.when(z.isNotNull(), erfc)
+
+
+def log_factorial(n: Column) -> Column:
+    """ln(n!) of a whole number from 0 on, by Stirling's series (error below 1e-11).
+
+    The series is accurate for large arguments only, so it is taken 8 steps further up.
+    """
+    x = n.cast("double") + 1.0
+    z = x + 8.0
+    steps = x
+    for i in range(1, 8):
+        steps = steps * (x + float(i))
+    series = 1.0 / (12.0 * z) - 1.0 / (360.0 * z ** 3) + 1.0 / (1260.0 * z ** 5) - 1.0 / (1680.0 * z ** 7)
+    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2.0 * math.pi) + series - F.log(steps)
+
+
+def log_choose(n: Column, k: Column) -> Column:
+    """ln of the number of ways to choose k of n."""
+    return log_factorial(n) - log_factorial(k) - log_factorial(n - k)

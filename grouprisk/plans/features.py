@@ -77,12 +77,9 @@ def client_table(raw_roster: DataFrame, ledger: DataFrame,
     return members_with_payments(raw_roster, ledger, config).filter(F.col("final_pct") >= 0)
 
 
-def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Roll a client table up to groups: means, label, date range and date cohesion.
-
-    The group rows feed both the season statistics and the rows they scale, so they are
-    persisted once (group-sized) rather than recomputed from the ledger for each.
-    """
+def group_rollup(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Means, label and date range of each group in a client table; all but date cohesion, which
+    depends on every group of the season."""
     grouped = clients.groupBy(*GROUP_KEY).agg(
         F.count(F.lit(1)).alias("size"),
         *[strict_mean(F.col(c)).alias(c) for c in _MEANS],
@@ -90,13 +87,22 @@ def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
         (F.avg("defaulted") * 100.0).alias("member_default_share"),
         F.max("last_date").alias("best_date"),
         F.min("last_date").alias("worst_date"),
-    ).persist()
-    grouped = grouped.withColumns({
+    )
+    return grouped.withColumns({
         "repay_rate": F.when(F.col("repay_rate") == pos_inf(), F.lit(0.0))
         .otherwise(F.col("repay_rate")),
         "cutoff_pct": F.when(~is_infinite(F.col("cutoff_pct")), F.col("cutoff_pct")),
         "default": below(F.col("final_pct"), config.default_threshold, config.pct_digits),
     })
+
+
+def group_table(clients: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Roll a client table up to groups: means, label, date range and date cohesion.
+
+    The group rows feed both the season statistics and the rows they scale, so they are
+    persisted once (group-sized) rather than recomputed from the ledger for each.
+    """
+    grouped = group_rollup(clients, config).persist()
     return with_date_cohesion(grouped).select(*GROUP_FEATURE_COLUMNS)
 
 
