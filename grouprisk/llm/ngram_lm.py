@@ -1,10 +1,10 @@
-"""A word-pair language model of the corpus, kept as tries that are spread over the cluster.
+"""A three-word language model of the corpus, kept as tries that are spread over the cluster.
 
-A model of a large corpus fits no executor, so it is cut into slices by the hash of the context
-word. Each slice is a trie of two levels: context words, and the successors of each context,
-sorted within it. Elias-Fano coded pointers lead from a context to its successors, and
-probabilities are quantised to one byte. Chunks of texts send their distinct words and pairs to
-the slices and score their texts with the answers.
+A model of a large corpus fits no executor, so it is cut into slices by the hash of the context,
+which is the last word or the last two. Each slice is a trie of two levels: contexts, and the
+successors of each context, sorted within it. Elias-Fano coded pointers lead from a context to its
+successors, and probabilities are quantised to one byte. Chunks of texts send their distinct
+contexts and successors to the slices and score their texts with the answers.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 from grouprisk.llm.exchange import (BLOCK_SCHEMA, CHUNK_BYTES, SLICE_BYTES, blocks_of,
                                     blocks_table, in_chunks, pack, slice_edges)
 from grouprisk.llm.tables import read_table
-from grouprisk.llm.words import hash_words, split_words, text_buffer
+from grouprisk.llm.words import hash_words, mix, split_words, text_buffer
 
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Taken off each pair's count; its mass goes to the successors' overall frequencies.
+#: Taken off each successor's count; its mass goes to the prediction of the next shorter context.
 DISCOUNT = 0.75
 #: Added to each word's count, unseen words included.
 ADDED = 0.1
-#: A byte stores -log10 of a probability in steps of this size; 255 stands for no probability.
-STEP = 0.03
+#: A byte stores -log10 of a probability in steps of this size, down to 2e-13, which is less than a
+#: successor seen once has after a word seen 10^12 times; 255 stands for no probability.
+STEP = 0.05
+_PAIR_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Word pairs are told apart by 48 bits; the zeros below them take no room in a packed block.
+_PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 SCORES = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -71,7 +75,7 @@ class EliasFano:
 
 
 class Trie:
-    """The pairs of one slice: ``context`` (indexes, ascending), successor and count of each."""
+    """The successors of one slice: ``context`` (indexes, ascending), successor and count of each."""
 
     def __init__(self, n_contexts: int, context: np.ndarray, successor: np.ndarray, count: np.ndarray):
         held = np.bincount(context, minlength=n_contexts)
@@ -103,36 +107,46 @@ class Trie:
 
 
 class _Tokens:
-    """A chunk's tokens: each text's words and an end. ``pairs`` are (rank of the context among
-    the chunk's distinct tokens, 32 hash bits of the successor), distinct and ascending."""
+    """A chunk's tokens: each text's words and an end.
+
+    ``keys`` are the hashes of its distinct tokens and word pairs, and ``at`` each token's place
+    among them. ``contexts`` holds the places of the one and the two tokens before each token; ends
+    stand before a text. ``followed`` are (place of a context, 32 hash bits of a successor),
+    distinct and ascending, and ``steps`` each token's place there, by context.
+    """
 
     def __init__(self, table: pa.Table):
         words = split_words(*text_buffer(table.column("text")), lower=True)
         tokens = np.insert(hash_words(words), words.first[1:], END)
         self.counts = words.counts + 1
-        self.keys, self.at = np.unique(tokens, return_inverse=True)
-        before = np.roll(self.at, 1)
-        before[:1] = np.searchsorted(self.keys, END)
-        pairs = before.astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.before = before
+        self.first = np.cumsum(self.counts) - self.counts
+        n, last = len(tokens), np.roll(tokens, 1)
+        earlier = np.roll(last, 1)
+        earlier[self.first] = END
+        pairs = mix(earlier * _PAIR_STEP + last) & _PAIR_BITS
+        self.keys, at = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
+        self.at, self.contexts = at[:n], (np.roll(at[:n], 1), at[n:])
+        followed = np.concatenate(self.contexts).astype(np.uint64) << np.uint64(32)
+        followed |= np.tile(tokens >> np.uint64(32), 2)
+        self.followed, steps = np.unique(followed, return_inverse=True)
+        self.steps = steps[:n], steps[n:]
 
 
 def _count(slices: int):
-    """The words and pairs of a chunk with their counts in its training texts."""
+    """The contexts and successors of a chunk with their counts in its training texts."""
     def run(table: pa.Table) -> pa.Table:
         t, chunk = _Tokens(table), table.column("chunk")[0].as_py()
         learn = np.repeat(~table.column("held_out").to_numpy(), t.counts)
         counts = np.bincount(t.at[learn], minlength=len(t.keys)).astype(np.uint32)
-        pair_counts = np.bincount(t.pair_at[learn], minlength=len(t.pairs)).astype(np.uint32)
-        context = (t.pairs >> np.uint64(32)).astype(np.int64)
+        times = sum(np.bincount(s[learn], minlength=len(t.followed)) for s in t.steps).astype(np.uint32)
+        context = (t.followed >> np.uint64(32)).astype(np.int64)
         held = np.bincount(context, minlength=len(t.keys)).astype(np.uint32)
         edges, rows = slice_edges(t.keys, slices), []
         cuts = np.searchsorted(context, edges)
         for s in range(slices):  # each slice also tells each chunk its totals
             a, b, c, d = *edges[s:s + 2], *cuts[s:s + 2]
             rows.append((s, chunk, pack(keys=t.keys[a:b], counts=counts[a:b], held=held[a:b],
-                                        successor=t.pairs[c:d].astype(np.uint32), pairs=pair_counts[c:d])))
+                                        successor=t.followed[c:d].astype(np.uint32), times=times[c:d])))
         return blocks_table(rows)
     return run
 
@@ -143,12 +157,12 @@ def _answer(table: pa.Table) -> pa.Table:
     join = lambda i: np.concatenate([b[2][i] for b in blocks])
     keys, at = np.unique(join(0), return_inverse=True)
     counts = np.bincount(at, join(1), len(keys)).astype(np.int64)
-    context, successor, pairs = np.repeat(at, join(2)), join(3), join(4)
-    seen = pairs > 0
+    context, successor, times = np.repeat(at, join(2)), join(3), join(4)
+    seen = times > 0
     merged, where = np.unique(context[seen].astype(np.uint64) << np.uint64(32) | successor[seen],
                               return_inverse=True)
     trie = Trie(len(keys), (merged >> np.uint64(32)).astype(np.int64), merged.astype(np.uint32),
-                np.bincount(where, pairs[seen], len(merged)))
+                np.bincount(where, times[seen], len(merged)))
     totals, rows, a, c = np.array([(counts > 0).sum(), counts.sum()], np.int64), [], 0, 0
     for s, chunk, own in blocks:
         b, d = a + len(own[0]), c + len(own[3])
@@ -163,23 +177,26 @@ def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
     totals, counts, rest, codes = (np.concatenate(x) for x in zip(*[b for _, _, b in blocks_of(answers)]))
     distinct, n = totals[::2].sum(), totals[1::2].sum()
     word = (counts + ADDED) / (n + ADDED * (distinct + 1))
-    first = np.concatenate([[0], np.cumsum(t.counts)[:-1]])
-    p = _VALUE[codes][t.pair_at] + _VALUE[rest][t.before] * word[t.at]
+    p = word[t.at]
+    for context, step in zip(t.contexts, t.steps):
+        p = _VALUE[codes][step] + _VALUE[rest][context] * p
     return pa.table({
         "id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": t.counts,
-        "n_known": np.add.reduceat((counts > 0)[t.at], first, dtype=np.int64),
+        "n_known": np.add.reduceat((counts > 0)[t.at], t.first, dtype=np.int64),
         "train_tokens": np.full(len(table), n),
-        "base_score": np.add.reduceat(np.log10(word)[t.at], first),
-        "score": np.add.reduceat(np.log10(p), first)})
+        "base_score": np.add.reduceat(np.log10(word)[t.at], t.first),
+        "score": np.add.reduceat(np.log10(p), t.first)})
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
                 chunk_bytes: int = CHUNK_BYTES, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Log10 probabilities of all texts, by a model of those that ``held_out`` does not mark.
 
-    Tokens are words, A-Z in lower case, and an end for each text. Each pair's probability is
-    its discounted share of the context plus the context's rest times the word's own smoothed
-    frequency; ``base_score`` uses the latter alone. A null or empty text is an end.
+    Tokens are words, A-Z in lower case, and an end for each text. A token's
+    probability after two others is its discounted share of what follows them, plus their rest times
+    its probability after one, which in turn rests on its own smoothed frequency; ``base_score``
+    uses the latter alone. A null or empty text is an end. Rows that share an id are texts of their
+    own.
     """
     chunks, slices = in_chunks(docs, id_col, text_col, held_out.alias("held_out"),
                                chunk_bytes=chunk_bytes, slice_bytes=slice_bytes)
