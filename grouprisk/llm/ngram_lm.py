@@ -1,10 +1,11 @@
 """A three-word language model of the corpus, kept as tries that are spread over the cluster.
 
-A model of a large corpus fits no executor, so it is cut into slices by the hash of the context,
-which is the last word or the last two. Each slice is a trie of two levels: contexts, and the
-successors of each context, sorted within it. Elias-Fano coded pointers lead from a context to its
-successors, and probabilities are quantised to one byte. Chunks of texts send their distinct
-contexts and successors to the slices and score their texts with the answers.
+A model of a large corpus fits no executor, so it is cut into slices by the hash of a word or of a
+word pair. A slice counts its words and pairs and holds a trie: pairs, and the successors of each
+pair, sorted within it. Elias-Fano coded pointers lead from a pair to its successors, and
+probabilities are quantised to one byte. Chunks of texts send their distinct words, pairs and
+successors to the slices and score their texts with the answers. What follows one frequent word is
+spread over all slices, because each of its pairs has a slice of its own.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ from grouprisk.llm.words import hash_words, mix, split_words, text_buffer
 END = np.uint64(0x5851F42D4C957F2D)
 #: Taken off each successor's count; its mass goes to the prediction of the next shorter context.
 DISCOUNT = 0.75
+#: How many occurrences a word's own frequency weighs against what follows the word before it.
+PRIOR = 100.0
 #: Added to each word's count, unseen words included.
 ADDED = 0.1
 #: A byte stores -log10 of a probability in steps of this size, down to 2e-13, which is less than a
 #: successor seen once has after a word seen 10^12 times; 255 stands for no probability.
 STEP = 0.05
 _PAIR_STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Word pairs are told apart by 48 bits; the zeros below them take no room in a packed block.
+#: Word pairs are told apart by 48 bits; the zeros below them take no room in a packed block. The
+#: lowest bit is set in words only.
 _PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 SCORES = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -109,36 +113,34 @@ class Trie:
 class _Tokens:
     """A chunk's tokens: each text's words and an end.
 
-    ``keys`` are the hashes of its distinct tokens and word pairs, and ``at`` each token's place
-    among them. ``contexts`` holds the places of the one and the two tokens before each token; ends
-    stand before a text. ``followed`` are (place of a context, 32 hash bits of a successor),
-    distinct and ascending, and ``steps`` each token's place there, by context.
+    ``keys`` are the hashes of its distinct words and word pairs. ``word``, ``last``, ``pair`` and
+    ``context`` give for each token the places there of itself, the token before it, the pair of
+    both, and the pair before it; ends stand before a text. ``followed`` are (place of a context,
+    32 hash bits of a successor), distinct and ascending, and ``step`` each token's place there.
     """
 
     def __init__(self, table: pa.Table):
         words = split_words(*text_buffer(table.column("text")), lower=True)
-        tokens = np.insert(hash_words(words), words.first[1:], END)
+        tokens = np.insert(hash_words(words), words.first[1:], END) | np.uint64(1)
         self.counts = words.counts + 1
-        self.first = np.cumsum(self.counts) - self.counts
-        n, last = len(tokens), np.roll(tokens, 1)
-        earlier = np.roll(last, 1)
-        earlier[self.first] = END
-        pairs = mix(earlier * _PAIR_STEP + last) & _PAIR_BITS
-        self.keys, at = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-        self.at, self.contexts = at[:n], (np.roll(at[:n], 1), at[n:])
-        followed = np.concatenate(self.contexts).astype(np.uint64) << np.uint64(32)
-        followed |= np.tile(tokens >> np.uint64(32), 2)
-        self.followed, steps = np.unique(followed, return_inverse=True)
-        self.steps = steps[:n], steps[n:]
+        self.first, n = np.cumsum(self.counts) - self.counts, len(tokens)
+        # The pair of two ends, which stands before each text, comes last.
+        pairs = mix(np.append(np.roll(tokens, 1), tokens[-1]) * _PAIR_STEP + np.append(tokens, tokens[-1]))
+        self.keys, at = np.unique(np.concatenate([tokens, pairs & _PAIR_BITS]), return_inverse=True)
+        self.word, self.pair, self.last = at[:n], at[n:-1], np.roll(at[:n], 1)
+        self.context = np.roll(self.pair, 1)
+        self.context[self.first] = at[-1]
+        self.followed, self.step = np.unique(
+            self.context.astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32), return_inverse=True)
 
 
 def _count(slices: int):
-    """The contexts and successors of a chunk with their counts in its training texts."""
+    """The words, pairs and successors of a chunk with their counts in its training texts."""
     def run(table: pa.Table) -> pa.Table:
         t, chunk = _Tokens(table), table.column("chunk")[0].as_py()
         learn = np.repeat(~table.column("held_out").to_numpy(), t.counts)
-        counts = np.bincount(t.at[learn], minlength=len(t.keys)).astype(np.uint32)
-        times = sum(np.bincount(s[learn], minlength=len(t.followed)) for s in t.steps).astype(np.uint32)
+        counts = sum(np.bincount(a[learn], minlength=len(t.keys)) for a in (t.word, t.pair)).astype(np.uint32)
+        times = np.bincount(t.step[learn], minlength=len(t.followed)).astype(np.uint32)
         context = (t.followed >> np.uint64(32)).astype(np.int64)
         held = np.bincount(context, minlength=len(t.keys)).astype(np.uint32)
         edges, rows = slice_edges(t.keys, slices), []
@@ -163,7 +165,8 @@ def _answer(table: pa.Table) -> pa.Table:
                               return_inverse=True)
     trie = Trie(len(keys), (merged >> np.uint64(32)).astype(np.int64), merged.astype(np.uint32),
                 np.bincount(where, times[seen], len(merged)))
-    totals, rows, a, c = np.array([(counts > 0).sum(), counts.sum()], np.int64), [], 0, 0
+    words = counts[keys & np.uint64(1) == 1]
+    totals, rows, a, c = np.array([(words > 0).sum(), words.sum()], np.int64), [], 0, 0
     for s, chunk, own in blocks:
         b, d = a + len(own[0]), c + len(own[3])
         rows.append((s, chunk, pack(totals=totals, counts=counts[at[a:b]], rest=trie.rest[at[a:b]],
@@ -176,15 +179,14 @@ def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
     t = _Tokens(table)
     totals, counts, rest, codes = (np.concatenate(x) for x in zip(*[b for _, _, b in blocks_of(answers)]))
     distinct, n = totals[::2].sum(), totals[1::2].sum()
-    word = (counts + ADDED) / (n + ADDED * (distinct + 1))
-    p = word[t.at]
-    for context, step in zip(t.contexts, t.steps):
-        p = _VALUE[codes][step] + _VALUE[rest][context] * p
+    word = (counts[t.word] + ADDED) / (n + ADDED * (distinct + 1))
+    p = (counts[t.pair] + PRIOR * word) / (counts[t.last] + PRIOR)
+    p = _VALUE[codes][t.step] + _VALUE[rest][t.context] * p
     return pa.table({
         "id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": t.counts,
-        "n_known": np.add.reduceat((counts > 0)[t.at], t.first, dtype=np.int64),
+        "n_known": np.add.reduceat((counts > 0)[t.word], t.first, dtype=np.int64),
         "train_tokens": np.full(len(table), n),
-        "base_score": np.add.reduceat(np.log10(word)[t.at], t.first),
+        "base_score": np.add.reduceat(np.log10(word), t.first),
         "score": np.add.reduceat(np.log10(p), t.first)})
 
 
@@ -194,8 +196,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
 
     Tokens are words, A-Z in lower case, and an end for each text. A token's
     probability after two others is its discounted share of what follows them, plus their rest times
-    its probability after one, which in turn rests on its own smoothed frequency; ``base_score``
-    uses the latter alone. A null or empty text is an end. Rows that share an id are texts of their
+    its probability after one, which is drawn towards its own smoothed frequency; ``base_score`` uses
+    the latter alone. A null or empty text is an end. Rows that share an id are texts of their
     own.
     """
     chunks, slices = in_chunks(docs, id_col, text_col, held_out.alias("held_out"),
