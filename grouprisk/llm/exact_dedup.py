@@ -18,18 +18,20 @@ def without_space(text: Column) -> Column:
     return text
 
 
-def _shared_hashes(docs: DataFrame, keys: DataFrame, text_col: str) -> DataFrame:
+def content_hash(content: Column) -> Column:
+    """The 128 bits by which texts are grouped."""
+    return F.unhex(F.md5(content))
+
+
+def _shared_hashes(docs: DataFrame, text_col: str) -> DataFrame:
     """Content hashes under which different texts collide.
 
-    Only texts whose hash occurs more than once are compared, byte by byte: as grouping keys
-    they are first combined within each task, so a group of copies moves one text per task.
+    Texts are compared byte by byte. As grouping keys they are first combined within each task, so
+    a group of copies moves one text per task, however large it is.
     """
-    repeated = keys.groupBy("hash").count().filter("count > 1").select("hash")
     texts = docs.select(without_space(F.col(text_col)).alias("content"))
-    return (texts.withColumn("hash", F.unhex(F.md5("content")))
-            .join(repeated, "hash", "left_semi")
-            .distinct().groupBy("hash").count().filter("count > 1")
-            .select("hash", F.lit(True).alias("collides")))
+    return (texts.withColumn("hash", content_hash(F.col("content"))).distinct()
+            .groupBy("hash").count().filter("count > 1").select("hash"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -44,18 +46,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     content = without_space(F.col(text_col))
     keys = stored(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.char_length(text_col), F.lit(0)).alias("length"),
-        F.unhex(F.md5(content)).alias("hash"), F.sha2(content, 256).alias("text_sha256")),
+        content_hash(content).alias("hash"), F.sha2(content, 256).alias("text_sha256")),
         "exact-keys")
-    collisions = _shared_hashes(docs, keys, text_col)
+    # Groups are summed up before anything is joined: copies reach a task as one row per task.
+    summary = (F.count(F.lit(1)).alias("group_size"),
+               F.min(F.struct(-F.col("length"), F.col("id").alias("id")))["id"].alias("keep_id"))
+    groups = keys.groupBy("hash").agg(*summary)
     # Colliding texts are told apart by their second, longer digest.
-    keys = (keys.join(collisions, "hash", "left")
-            .withColumn("variant", F.when(F.col("collides"), F.col("text_sha256"))
-                        .otherwise(F.lit(""))))
-    groups = (keys.groupBy("hash", "variant")
-              .agg(F.count(F.lit(1)).alias("group_size"),
-                   F.min(F.struct(-F.col("length"), F.col("id").alias("id"))).alias("best"))
-              .select("hash", "variant", "group_size", F.col("best.id").alias("keep_id")))
-    return (keys.join(groups, ["hash", "variant"])
+    apart = (keys.join(_shared_hashes(docs, text_col), "hash", "left_semi")
+             .groupBy("hash", F.col("text_sha256").alias("variant")).agg(*summary))
+    groups = groups.alias("g").join(apart.alias("a"), "hash", "left").select(
+        F.col("hash").alias("group_hash"), "variant", F.coalesce("a.group_size", "g.group_size").alias("group_size"),
+        F.when(F.col("variant").isNull(), F.col("g.keep_id")).otherwise(F.col("a.keep_id")).alias("keep_id"))
+    own = (F.col("hash") == F.col("group_hash")) & (F.col("variant").isNull() | (F.col("variant") == F.col("text_sha256")))
+    return (keys.join(groups, own)
             .select("id", "keep_id", "group_size",
                     (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"))
 
