@@ -55,9 +55,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Colliding texts are told apart by their second, longer digest.
     apart = (keys.join(_shared_hashes(docs, text_col), "hash", "left_semi")
              .groupBy("hash", F.col("text_sha256").alias("variant")).agg(*summary))
-    groups = groups.alias("g").join(apart.alias("a"), "hash", "left").select(
+    groups = stored(groups.alias("g").join(apart.alias("a"), "hash", "left").select(
         F.col("hash").alias("group_hash"), "variant", F.coalesce("a.group_size", "g.group_size").alias("group_size"),
-        F.when(F.col("variant").isNull(), F.col("g.keep_id")).otherwise(F.col("a.keep_id")).alias("keep_id"))
+        F.when(F.col("variant").isNull(), F.col("g.keep_id")).otherwise(F.col("a.keep_id")).alias("keep_id")),
+        "exact-groups")
+    # Both sides are plain tables here, so the planner can split the rows of a very large group.
     own = (F.col("hash") == F.col("group_hash")) & (F.col("variant").isNull() | (F.col("variant") == F.col("text_sha256")))
     return (keys.join(groups, own)
             .select("id", "keep_id", "group_size",
