@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 DELETE, INSERT, REROLE, TRUNCATED = 3, 2, 2, 1
 BLANK_TURN, REPEATED_TURN, TRUNCATED_TURN = 1, 2, 3

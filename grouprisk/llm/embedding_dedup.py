@@ -23,7 +23,7 @@ from grouprisk.llm.components import connected_components
 from grouprisk.llm.tables import read_table, stored
 from grouprisk.llm.vector_search import usable
 from grouprisk.llm.words import mix
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 #: Vectors with a cosine of 0.93 share a projection's step with probability 0.88, a bucket with
 #: 0.41, and none of the 14 with 0.0006; unrelated ones share a bucket with 0.02.

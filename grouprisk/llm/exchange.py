@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 #: Bytes of text in a chunk, on average, and bytes of text whose keys share a slice.
 CHUNK_BYTES = 8_000_000

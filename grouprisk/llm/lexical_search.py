@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from grouprisk.llm.tables import read_table, stored
 from grouprisk.llm.words import hash_words, split_words, text_buffer, text_runs
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 #: Letters and digits of ASCII and everything beyond it form terms.
 TERM_REGEX = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -25,7 +25,7 @@ from grouprisk.llm.components import connected_components
 from grouprisk.llm.tables import read_table, stored
 from grouprisk.llm.words import (hash_windows, hash_words, mix, split_words, text_buffer,
                                  text_runs)
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 #: 32 bands of 5 coordinates: texts of similarity 0.8 share none with probability 3e-6.
 BANDS, ROWS = 32, 5

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from grouprisk.llm.encoding import encoded, tokenizer_path
 from grouprisk.llm.tables import read_table, stored
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 PIECES = ("id long, piece int, start long, length long, ids_crc32 long, task int, nth long")
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from grouprisk.llm.encoding import encoded, tokenizer_path
 from grouprisk.llm.tables import read_table
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 from grouprisk.plans.common import run_folder
 
 BLOCK = 128

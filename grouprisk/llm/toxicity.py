@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grouprisk.llm.tables import read_table
-from grouprisk.llm.workers import kept_in_worker, provide_library
+from grouprisk.llm.workers import kept_in_worker
+from grouprisk.session import provide_library
 
 #: Labelled texts that the classifier is fitted on, at most, of each kind.
 ORDINARY_TEXTS, TOXIC_TEXTS = 4_000, 2_000

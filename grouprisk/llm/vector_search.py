@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouprisk.llm.tables import read_table
-from grouprisk.llm.workers import provide_library
+from grouprisk.session import provide_library
 
 #: Vectors in a shard and queries in a block, on average.
 SHARD_VECTORS, BLOCK_QUERIES = 20_000, 10_000

@@ -1,16 +1,10 @@
-"""Spark's Python workers: the library's sources and long-lived objects in them."""
+"""Long-lived objects in Spark's Python workers."""
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
 from collections.abc import Callable, Hashable
-from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
-
-_provided: set[str] = set()
 _kept: dict[Hashable, Any] = {}
 
 
@@ -23,17 +17,3 @@ def kept_in_worker(key: Hashable, build: Callable[[], Any]) -> Any:
         _kept.clear()
         _kept[key] = build()
     return _kept[key]
-
-
-def provide_library(spark: SparkSession) -> None:
-    """Ship the package's sources to the executors, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _provided:
-        return
-    package = Path(__file__).resolve().parents[1]
-    archive = Path(tempfile.mkdtemp(prefix="grouprisk-library-"), f"{package.name}_library.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for source in sorted(package.rglob("*.py")):
-            out.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
-    _provided.add(context.applicationId)
